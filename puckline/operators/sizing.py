@@ -1,0 +1,29 @@
+"""Size-checked broadcast hints."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated plan size that is hinted for broadcast.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (from file sizes for scans), or None."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its estimated size is below ``max_bytes``.
+
+    Beyond the bound the DataFrame is returned unchanged, so the planner (and
+    adaptive execution, from runtime sizes) falls back to a shuffled join.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
+    return df
