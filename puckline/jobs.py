@@ -8,6 +8,8 @@ write under a fresh folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from puckline.config import RunConfig
@@ -272,3 +274,72 @@ def postponed_games_table(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_worklist_table(spark: SparkSession, root: str) -> DataFrame:
     return schedule.refresh_worklist(read_table(spark, root, "game_schedule"), DEFAULT.as_of, DEFAULT.refresh_days)
+
+
+# Landed payloads
+
+
+def _landed(spark: SparkSession, root: str):
+    from puckline.sources import landed
+
+    attempts = read_table(spark, root, "landed_attempts")
+    return landed, attempts, landed.payload_gate(attempts)
+
+
+def payload_gate_table(spark: SparkSession, root: str) -> DataFrame:
+    return _landed(spark, root)[2]
+
+
+def rate_page_scan_table(spark: SparkSession, root: str) -> DataFrame:
+    landed, attempts, gate = _landed(spark, root)
+    return landed.rate_page_scan(landed.good_bodies(attempts, gate, landed.HTML_STAGES))
+
+
+def game_log_scan_table(spark: SparkSession, root: str) -> DataFrame:
+    landed, attempts, gate = _landed(spark, root)
+    return landed.game_log_scan(landed.good_bodies(attempts, gate, ["game_log"]))
+
+
+def club_schedule_scan_table(spark: SparkSession, root: str) -> DataFrame:
+    landed, attempts, gate = _landed(spark, root)
+    return landed.club_schedule_scan(landed.good_bodies(attempts, gate, ["club_schedule"]))
+
+
+def skater_summary_scan_table(spark: SparkSession, root: str) -> DataFrame:
+    landed, attempts, gate = _landed(spark, root)
+    return landed.skater_summary_scan(landed.good_bodies(attempts, gate, ["skater_summary"]))
+
+
+# Store upkeep
+
+
+def replace_games_table(spark: SparkSession, root: str) -> DataFrame:
+    """One daily refresh on the run date: the store of earlier deliveries is
+    written, then the work-list games are replaced by that day's deliveries."""
+    from puckline.plans import refresh
+
+    return refresh.replace_games_run(
+        spark, work_dir(spark, "stores"), read_table(spark, root, "pbp_events"), read_table(spark, root, "lineups"),
+        read_table(spark, root, "game_schedule"), DEFAULT.as_of, DEFAULT.refresh_days,
+    )
+
+
+def full_rebuild_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import refresh
+
+    return refresh.full_rebuild(
+        spark, work_dir(spark, "stores"), read_table(spark, root, "pbp_events"), read_table(spark, root, "lineups"),
+        read_table(spark, root, "game_schedule"), DEFAULT.as_of,
+    )
+
+
+SEASON_FIRST_DAY = dt.date(2025, 10, 8)
+
+
+def season_replay_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import refresh
+
+    return refresh.season_replay(
+        spark, work_dir(spark, "stores"), read_table(spark, root, "pbp_events"), read_table(spark, root, "lineups"),
+        read_table(spark, root, "game_schedule"), SEASON_FIRST_DAY, DEFAULT.as_of, DEFAULT.refresh_days,
+    )

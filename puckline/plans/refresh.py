@@ -118,7 +118,7 @@ def land_by_day(df: DataFrame, path: str) -> None:
     df.withColumn("load_day", F.to_date("loaded_at")).write.mode("overwrite").partitionBy("load_day").parquet(path)
 
 
-def season_replay(
+def replay_daily_runs(
     spark: SparkSession,
     store_root: str,
     pbp_events: DataFrame,
@@ -128,20 +128,18 @@ def season_replay(
     as_of: dt.date,
     days: int = 8,
 ) -> DataFrame:
-    """Run the daily refresh for every day from ``first_day`` to ``as_of``,
-    each run's new rows being the deliveries that landed that day, and
-    return the play-by-play store after the last run.
+    """Run the daily refresh for every day from ``first_day`` to ``as_of``
+    against the stored tables, each run's new rows being the deliveries that
+    landed that day, and return the play-by-play store after the last run.
 
-    A correction delivered after its game left the refresh window is missed,
-    as in the daily job. The loop runs over days, never over data: each
-    run reads one landing partition and rewrites only touched partitions.
+    This exercises the incremental path run by run: each run reads one
+    landing partition and rewrites only the partitions it touches.
     """
     landing = f"{store_root}/_landing"
     land_by_day(pbp_events.select(*PBP_COLUMNS), f"{landing}/pbp")
     land_by_day(lineups.select(*LINEUP_COLUMNS), f"{landing}/lineups")
     pbp_days = spark.read.parquet(f"{landing}/pbp")
     lineup_days = spark.read.parquet(f"{landing}/lineups")
-    schedule = game_schedule.select("league", "game_id", "game_type", "date").cache()
     day = first_day
     while day <= as_of:
         refresh_stores(
@@ -149,8 +147,111 @@ def season_replay(
             store_root,
             pbp_days.where(F.col("load_day") == F.lit(day)).drop("load_day"),
             lineup_days.where(F.col("load_day") == F.lit(day)).drop("load_day"),
-            refresh_worklist(schedule, day, days),
+            refresh_worklist(game_schedule, day, days),
         )
         day += dt.timedelta(days=1)
-    schedule.unpersist()
     return PBP_STORE.read(spark, f"{store_root}/pbp")
+
+
+def last_refresh_day(
+    game_schedule: DataFrame, first_day: dt.date, as_of: dt.date, days: int = 8, game_type: int = 2
+) -> DataFrame:
+    """For each game, the last daily run between ``first_day`` and ``as_of``
+    whose work list held it: a listing dated d is on the lists of runs
+    d + 1 .. d + ``days``."""
+    last = F.least(F.date_add("date", days), F.lit(as_of))
+    first = F.greatest(F.date_add("date", 1), F.lit(first_day))
+    return (
+        game_schedule.where((F.col("game_type") == game_type) & (last >= first))
+        .groupBy("league", "game_id")
+        .agg(F.max(last).alias("last_run"))
+    )
+
+
+def replayed(rows: DataFrame, last_runs: DataFrame) -> DataFrame:
+    """The rows a game holds after the replay: every run that lists a game
+    replaces all its rows, so only its last listing run decides them, with
+    the newest delivery that landed on that day (none leaves it absent)."""
+    start = F.col("last_run").cast("timestamp_ntz")
+    landed = rows.join(last_runs, ["league", "game_id"], "inner").where(
+        (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
+    )
+    return latest_delivery(landed.drop("last_run"))
+
+
+def season_replay(
+    spark: SparkSession,
+    store_root: str,
+    pbp_events: DataFrame,
+    lineups: DataFrame,
+    game_schedule: DataFrame,
+    first_day: dt.date,
+    as_of: dt.date,
+    days: int = 8,
+) -> DataFrame:
+    """The stores after replaying the daily refresh for every day from
+    ``first_day`` to ``as_of``, computed in one pass.
+
+    Each daily run replaces all rows of the games on its work list, so a
+    game's final rows depend only on the last run that listed it; one join
+    of the deliveries to that day gives the same stores as running the days
+    one after another (``replay_daily_runs``), without a job per day. A
+    correction delivered after its game left the refresh window is missed,
+    as in the daily job.
+    """
+    last_runs = last_refresh_day(game_schedule, first_day, as_of, days)
+    pbp = replayed(pbp_events.select(*PBP_COLUMNS), last_runs)
+    write_store(pbp, f"{store_root}/pbp", PBP_STORE)
+    stored = PBP_STORE.read(spark, f"{store_root}/pbp")
+    lu = replayed(lineups.select(*LINEUP_COLUMNS), last_runs)
+    write_store(with_game_dates(lu, stored), f"{store_root}/lineups", LINEUP_STORE)
+    return stored
+
+
+_AS_OF = dt.date(2026, 1, 15)
+_FIRST_DAY = dt.date(2025, 10, 8)
+
+
+def _latest_sql(rows: str) -> str:
+    return f"""SELECT * EXCLUDE (newest) FROM (
+    SELECT *, max(loaded_at) OVER (PARTITION BY game_id) AS newest FROM ({rows})) WHERE loaded_at = newest"""
+
+
+REPLACE_GAMES_SQL = f"""
+WITH old AS ({_latest_sql(f"SELECT * FROM pbp_events WHERE loaded_at < TIMESTAMP '{_AS_OF} 00:00:00'")}),
+new AS ({_latest_sql(f"SELECT * FROM pbp_events WHERE loaded_at >= TIMESTAMP '{_AS_OF} 00:00:00'")}),
+wl AS (
+  SELECT DISTINCT league, game_id FROM game_schedule
+  WHERE game_type = 2 AND date >= DATE '{_AS_OF}' - INTERVAL 8 DAY AND date < DATE '{_AS_OF}'
+)
+SELECT * FROM old o WHERE NOT EXISTS (SELECT 1 FROM wl WHERE wl.league = o.league AND wl.game_id = o.game_id)
+UNION ALL
+SELECT * FROM new n WHERE EXISTS (SELECT 1 FROM wl WHERE wl.league = n.league AND wl.game_id = n.game_id)
+"""
+
+FULL_REBUILD_SQL = f"""
+WITH games AS (
+  SELECT DISTINCT league, game_id FROM game_schedule WHERE game_type = 2 AND date < DATE '{_AS_OF}'
+)
+{_latest_sql(f'''SELECT p.* FROM pbp_events p
+  WHERE p.loaded_at < TIMESTAMP '{_AS_OF}' + INTERVAL 1 DAY
+    AND EXISTS (SELECT 1 FROM games g WHERE g.league = p.league AND g.game_id = p.game_id)''')}
+"""
+
+# The replay in closed form: a game's rows after the last run are decided by
+# the last day it was on a work list, which is d + 8 for its latest listed
+# date d (capped at the run date); on that day its rows became the newest
+# delivery landed that day, or nothing.
+SEASON_REPLAY_SQL = f"""
+WITH last_day AS (
+  SELECT league, game_id, max(least(date + 8, DATE '{_AS_OF}')) AS d
+  FROM game_schedule
+  WHERE game_type = 2 AND least(date + 8, DATE '{_AS_OF}') >= greatest(date + 1, DATE '{_FIRST_DAY}')
+  GROUP BY league, game_id
+),
+landed AS (
+  SELECT p.* FROM pbp_events p JOIN last_day l ON l.league = p.league AND l.game_id = p.game_id
+  WHERE p.loaded_at >= l.d::TIMESTAMP AND p.loaded_at < l.d::TIMESTAMP + INTERVAL 1 DAY
+)
+{_latest_sql("SELECT * FROM landed")}
+"""
