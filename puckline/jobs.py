@@ -343,3 +343,55 @@ def season_replay_table(spark: SparkSession, root: str) -> DataFrame:
         spark, work_dir(spark, "stores"), read_table(spark, root, "pbp_events"), read_table(spark, root, "lineups"),
         read_table(spark, root, "game_schedule"), SEASON_FIRST_DAY, DEFAULT.as_of, DEFAULT.refresh_days,
     )
+
+
+# Streams
+
+
+def delivery_files(root: str, name: str) -> str:
+    """Files a stream watches for one table: the table file and any delivery
+    files landing beside it under the same name prefix."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
+def store_upsert_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """The play-by-play store maintained from the deliveries read as a stream."""
+    from puckline.streaming.stores import store_upsert_stream
+
+    return store_upsert_stream(spark, delivery_files(root, "pbp_events"), work_dir(spark, "stream"))
+
+
+def streaming_game_xg_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per-game xG kept current from play-by-play and line-up streams."""
+    from puckline.streaming.stores import streaming_game_xg
+
+    base = root.rstrip("/")
+    return streaming_game_xg(
+        spark, delivery_files(base, "pbp_events"), delivery_files(base, "lineups"),
+        read_table(spark, root, "shot_scores"), read_table(spark, root, "shooter_multipliers"),
+        work_dir(spark, "stream"),
+    )
+
+
+# Scoring round trip
+
+
+def feature_transform_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import scoring
+
+    return scoring.feature_transform(Inputs(spark, root).season_store)
+
+
+def score_probability_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the default goal model on the stored shots, store it, load it back
+    as a caller would, and score every featured event."""
+    from pyspark.ml import PipelineModel
+
+    from puckline.plans import scoring
+
+    features = materialize(
+        scoring.feature_transform(Inputs(spark, root).season_store), work_dir(spark, "features")
+    )
+    path = work_dir(spark, "goal-model")
+    scoring.fit_goal_model(features).save(path)
+    return scoring.score_probability(features, PipelineModel.load(path))
