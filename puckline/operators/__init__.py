@@ -1,6 +1,7 @@
 """Reusable table operators built from DataFrame calls."""
 
 from puckline.operators.deliveries import latest_delivery
+from puckline.operators.numbering import number_within_group
 from puckline.operators.ranking import rank_in_group
 from puckline.operators.sizing import broadcast_if_small
 from puckline.operators.slots import (
@@ -20,6 +21,7 @@ __all__ = [
     "broadcast_if_small",
     "exact_sum",
     "latest_delivery",
+    "number_within_group",
     "rank_in_group",
     "shooting_side_slots",
     "strict_sum",

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckline.operators.sizing import broadcast_if_small
+
+
+def newest_versions(df: DataFrame, game_key: str = "game_id", version: str = "loaded_at") -> DataFrame:
+    """One row per game with the greatest ``version`` it was delivered under."""
+    return df.groupBy(game_key).agg(F.max(version).alias(version))
+
 
 def latest_delivery(df: DataFrame, game_key: str = "game_id", version: str = "loaded_at") -> DataFrame:
     """Keep every row of each game's newest delivery, repeated rows included.
 
     A delivery is the set of a game's rows sharing one ``version`` value.
-    The maximum is a window over the game, so the table is shuffled once by
-    game and no per-game key table is joined back. A game holds a bounded
-    number of events, so no window partition can grow with the data.
+    The newest version per game is a plain aggregate, so map-side partial
+    aggregation reduces even a game holding a large share of all rows to one
+    row per task before anything is shuffled. The rows are then kept by a
+    semi-join on (game, version): the per-game table is broadcast when its
+    estimated size allows, so the event rows are not shuffled at all;
+    otherwise the join is shuffled and adaptive execution splits a hot game's
+    partition across tasks.
     """
-    w = Window.partitionBy(game_key)
-    newest = "__newest"
-    return (
-        df.withColumn(newest, F.max(version).over(w))
-        .where(F.col(version) == F.col(newest))
-        .drop(newest)
-    )
+    newest = newest_versions(df, game_key, version)
+    return df.join(broadcast_if_small(newest), [game_key, version], "left_semi")

@@ -30,9 +30,12 @@ def recent_games(skater_games: DataFrame, recent_profile: DataFrame, cfg: RunCon
     skater's recent games played.
 
     Logs are regular-season games of the ``log_days`` before the run date.
-    A repeated (skater, game) pair counts once, at its first source row.
-    Games are numbered per skater by date, latest first; the table is
-    hash-partitioned by skater once and both windows reuse that partitioning.
+    A repeated (skater, game) pair counts once, at its first source row; that
+    is an aggregate, so repeated pairs collapse map-side before the shuffle.
+    Games are numbered per skater by date, latest first. The numbering is
+    first cut at the largest games-played value of any qualified skater, a
+    literal bound that lets Spark keep only that many rows per skater in
+    each task before shuffling; the per-skater bound is applied after.
     """
     as_of = cfg.as_of
     since = as_of - dt.timedelta(days=cfg.log_days)
@@ -40,14 +43,21 @@ def recent_games(skater_games: DataFrame, recent_profile: DataFrame, cfg: RunCon
         (F.col("game_type") == cfg.regular_season_type)
         & (F.col("date") >= F.lit(since))
         & (F.col("date") < F.lit(as_of))
-    ).select("skater_id", "game_id", "date", "home_away", "source_row")
-    logs = logs.join(recent_profile.select("skater_id", "gp"), "skater_id", "inner").repartition("skater_id")
-    first = Window.partitionBy("skater_id", "game_id").orderBy("source_row")
+    )
+    qualified = recent_profile.select("skater_id", "gp")
+    first = (
+        logs.join(qualified.select("skater_id"), "skater_id", "left_semi")
+        .groupBy("skater_id", "game_id")
+        .agg(F.min(F.struct("source_row", "date", "home_away")).alias("__first"))
+        .select("skater_id", "game_id", "__first.*")
+    )
+    bound = qualified.agg(F.max("gp")).first()[0] or 0
     latest = Window.partitionBy("skater_id").orderBy(F.col("date").desc(), F.col("source_row").asc())
+    numbered = first.withColumn("game_count", F.row_number().over(latest).cast("bigint")).where(
+        F.col("game_count") <= F.lit(int(bound))
+    )
     return (
-        logs.withColumn("__first", F.row_number().over(first))
-        .where(F.col("__first") == 1)
-        .withColumn("game_count", F.row_number().over(latest).cast("bigint"))
+        numbered.join(qualified, "skater_id", "inner")
         .where(F.col("game_count") <= F.col("gp"))
         .select("skater_id", "game_id", "date", "home_away", "game_count")
     )

@@ -16,9 +16,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckline.plans.shots import keyed_events
+
 KEY_COLUMNS = ["key_game", "key_seq"]
 ATTEMPT_TYPES = ("SHOT", "MISSED_SHOT", "BLOCKED_SHOT", "GOAL")
 # Distance in feet from centre ice to the goal line the coordinates refer to.
@@ -26,14 +28,6 @@ GOAL_LINE_X = 89.0
 FEATURE_COLUMNS = ["distance", "angle", "period", "event_team_home"]
 
 
-def keyed_events(store: DataFrame) -> DataFrame:
-    """Store rows with the round-trip key (game, sequence within the game)."""
-    w = Window.partitionBy("game_id").orderBy("event_id", "game_time_s")
-    return store.withColumn("key_game", F.col("game_id")).withColumn(
-        "key_seq", F.row_number().over(w).cast("bigint")
-    )
-
-
 def shot_features(events: DataFrame) -> DataFrame:
     """Default feature function: shot attempts with coordinates, their
     distance and angle to the goal, period, side and shot type, and the

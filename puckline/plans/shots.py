@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckline.operators import LINEUP_COUNTS, SLOT_COLUMNS, broadcast_if_small
+from puckline.operators import LINEUP_COUNTS, SLOT_COLUMNS, broadcast_if_small, number_within_group
 from puckline.plans.store import LINEUP_STORE_SQL, SEASON_STORE_SQL
 
 SCORED_COLUMNS = [
@@ -15,22 +15,20 @@ SCORED_COLUMNS = [
 SHOT_FACT_COLUMNS = [*SCORED_COLUMNS, "multiplier", "xg_adj", *SLOT_COLUMNS, *LINEUP_COUNTS]
 
 
-def event_key(store: DataFrame) -> DataFrame:
-    """A key unique within the store for each row, repeated rows included.
-
-    ``key_seq`` numbers a game's rows 1..n by ``event_id`` then
-    ``game_time_s``; the window is per game, so it never funnels the store
-    through one task.
-    """
-    w = Window.partitionBy("game_id").orderBy("event_id", "game_time_s")
-    return store.select(
-        F.col("game_id").alias("key_game"),
-        F.row_number().over(w).cast("bigint").alias("key_seq"),
-        "event_id",
-        "game_time_s",
+def keyed_events(store: DataFrame) -> DataFrame:
+    """Store rows with the round-trip key: ``key_game`` is the game and
+    ``key_seq`` numbers the game's rows 1..n by ``event_id`` then
+    ``game_time_s``, repeated rows taking consecutive numbers."""
+    return number_within_group(store, "game_id", ["event_id", "game_time_s"], "key_seq").withColumn(
+        "key_game", F.col("game_id")
     )
 
 
+def event_key(store: DataFrame) -> DataFrame:
+    """A key unique within the store for each row, repeated rows included."""
+    return keyed_events(store).select("key_game", "key_seq", "event_id", "game_time_s")
+
+
 def attach_scores(store: DataFrame, scores: DataFrame) -> DataFrame:
     """Store rows whose event has a positive goal probability, with ``xg``.
 
