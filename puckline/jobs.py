@@ -22,12 +22,25 @@ DEFAULT = RunConfig()
 class Inputs:
     """Lazily derived tables of one job, each built at most once."""
 
-    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, persist_shots: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None,
+        cfg: RunConfig = DEFAULT,
+        persist_shots: bool = False,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """``tables`` supplies input tables by name instead of reading them
+        from ``root``; ``season_store`` and ``lineup_store`` may be among
+        them, for stores that are already kept elsewhere."""
         self.spark, self.root, self.cfg = spark, root, cfg
         self.persist_shots = persist_shots
+        self._tables = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self._tables:
+            return self._tables[name]
         return read_table(self.spark, self.root, name)
 
     def _get(self, key, build):
@@ -37,12 +50,34 @@ class Inputs:
 
     @property
     def season_store(self):
+        if "season_store" in self._tables:
+            return self._tables["season_store"]
         return self._get("season_store", lambda: store.season_store(self.table("pbp_events")))
 
     @property
     def lineup_store(self):
+        if "lineup_store" in self._tables:
+            return self._tables["lineup_store"]
         return self._get("lineup_store", lambda: store.lineup_store(self.table("lineups")))
 
+    def reports(self) -> dict[str, DataFrame]:
+        """The five report tables of a run, by report name."""
+        cfg = self.cfg
+        bio = self.table("skater_bio")
+        return {
+            "season_report": season.season_report(
+                self.season_profile, self.season_on_ice, self.individual_xg, self.on_ice_xg, bio, cfg
+            ),
+            "recent_report": recent.recent_report(self.recent_profile, self.recent_on_ice, self.recent_skater_xg, bio, cfg),
+            "skater_directory": directory.skater_directory(
+                self.season_profile, self.recent_profile, bio, cfg.name_overrides
+            ),
+            "team_report": teams.team_report(self.team_season, self.team_recent, cfg),
+            "five_on_five_share": recent.five_on_five_share(
+                self.shot_facts, self.recent_games, self.recent_profile, bio, cfg.name_overrides
+            ),
+        }
+
     @property
     def scored(self):
         return self._get("scored", lambda: shots.attach_scores(self.season_store, self.table("shot_scores")))
@@ -261,6 +296,29 @@ def team_report_table(spark: SparkSession, root: str) -> DataFrame:
     return teams.team_report(i.team_season, i.team_recent, i.cfg)
 
 
+# Publishing and the daily run
+
+
+def report_publish_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five report tables under a fresh folder and list the
+    destinations with the row counts read back from them."""
+    from puckline.sources.publish import PUBLISHED_NAMES, published_manifest, report_publish
+
+    out = work_dir(spark, "reports")
+    reports = {PUBLISHED_NAMES[n]: df for n, df in Inputs(spark, root, persist_shots=True).reports().items()}
+    report_publish(reports, out)
+    return published_manifest(spark, list(reports), out)
+
+
+def daily_run_table(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run over the stored input tables; returns its run log,
+    or the failures that stopped it before any write."""
+    from puckline.plans.daily import daily_run
+    from puckline.sources.tables import INPUT_TABLES, read_tables
+
+    return daily_run(spark, read_tables(spark, root, INPUT_TABLES), work_dir(spark, "daily-run"), DEFAULT)
+
+
 # Schedule
 
 
@@ -268,6 +326,16 @@ def season_schedule_table(spark: SparkSession, root: str) -> DataFrame:
     return schedule.season_schedule(read_table(spark, root, "game_schedule"), None, DEFAULT.season)
 
 
+def schedule_store_table(spark: SparkSession, root: str) -> DataFrame:
+    """The season schedule served from a schedule store: the first call
+    builds and stores every league's schedule, the second reads the stored
+    copy."""
+    path = work_dir(spark, "schedule-store")
+    games = read_table(spark, root, "game_schedule")
+    schedule.schedule_store(spark, games, path, DEFAULT.season)
+    return schedule.schedule_store(spark, games, path, DEFAULT.season)
+
+
 def postponed_games_table(spark: SparkSession, root: str) -> DataFrame:
     return schedule.postponed_games(read_table(spark, root, "game_schedule"))
 
