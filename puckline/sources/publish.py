@@ -18,6 +18,29 @@ PUBLISHED_NAMES = {
 }
 
 
+# Row order of each published table: the skater tables by adjusted-xG rank and
+# position, the directory by name, teams by code, five-on-five shares from
+# the highest. Missing values sort last; the skater or team ID breaks ties.
+PUBLISHED_ORDER = {
+    "full_season": [("i_xg_adjusted_60_rank", "asc"), ("position", "asc"), ("skater_id", "asc")],
+    "five_gp": [("i_xg_adjusted_60_rank", "asc"), ("position", "asc"), ("skater_id", "asc")],
+    "data_validation": [("skater", "asc"), ("skater_id", "asc")],
+    "team_xg_data": [("team", "asc"), ("league", "asc")],
+    "five_game_oi_xg_perc": [("oi_xg_perc", "desc"), ("skater_id", "asc")],
+}
+
+
+def published_order(name: str, df: DataFrame) -> DataFrame:
+    """Sort a report into its published order (a range-partitioned sort, so
+    the file parts hold consecutive ranges)."""
+    keys = PUBLISHED_ORDER.get(name)
+    if not keys:
+        return df
+    return df.orderBy(*[
+        F.col(c).asc_nulls_last() if how == "asc" else F.col(c).desc_nulls_last() for c, how in keys
+    ])
+
+
 def destination(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -27,7 +50,7 @@ def report_publish(reports: dict[str, DataFrame], root: str, fmt: str = "parquet
     a header row. Each report is written by as many tasks as computed it; a
     reader of the destination folder sees the whole table."""
     for name, df in reports.items():
-        writer = df.write.mode("overwrite")
+        writer = published_order(name, df).write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(destination(root, name))
         else:
