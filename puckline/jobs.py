@@ -187,6 +187,20 @@ def shots_without_lineup_table(spark: SparkSession, root: str) -> DataFrame:
     return shots.shots_without_lineup(i.scored, i.lineup_store)
 
 
+def lineup_coverage_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import quality
+
+    i = Inputs(spark, root)
+    return quality.lineup_coverage(i.scored, i.lineup_store)
+
+
+def multiplier_coverage_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import quality
+
+    i = Inputs(spark, root)
+    return quality.multiplier_coverage(i.scored, i.table("shooter_multipliers"))
+
+
 # Attribution
 
 
