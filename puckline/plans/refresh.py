@@ -21,6 +21,7 @@ from puckline.plans.store import LINEUP_COLUMNS, PBP_COLUMNS
 from puckline.sources.stores import (
     LINEUP_STORE,
     PBP_STORE,
+    read_index,
     replace_games,
     with_game_dates,
     write_store,
@@ -107,9 +108,9 @@ def full_rebuild(
         lineups.where(F.col("loaded_at") < cut).join(games, ["league", "game_id"], "left_semi").select(*LINEUP_COLUMNS)
     )
     write_store(pbp, f"{store_root}/pbp", PBP_STORE)
-    stored_pbp = PBP_STORE.read(spark, f"{store_root}/pbp")
-    write_store(with_game_dates(lu, stored_pbp), f"{store_root}/lineups", LINEUP_STORE)
-    return stored_pbp
+    dates = read_index(spark, f"{store_root}/pbp", PBP_STORE)
+    write_store(with_game_dates(lu, dates), f"{store_root}/lineups", LINEUP_STORE)
+    return PBP_STORE.read(spark, f"{store_root}/pbp")
 
 
 def land_by_day(df: DataFrame, path: str) -> None:
@@ -202,10 +203,10 @@ def season_replay(
     last_runs = last_refresh_day(game_schedule, first_day, as_of, days)
     pbp = replayed(pbp_events.select(*PBP_COLUMNS), last_runs)
     write_store(pbp, f"{store_root}/pbp", PBP_STORE)
-    stored = PBP_STORE.read(spark, f"{store_root}/pbp")
     lu = replayed(lineups.select(*LINEUP_COLUMNS), last_runs)
-    write_store(with_game_dates(lu, stored), f"{store_root}/lineups", LINEUP_STORE)
-    return stored
+    dates = read_index(spark, f"{store_root}/pbp", PBP_STORE)
+    write_store(with_game_dates(lu, dates), f"{store_root}/lineups", LINEUP_STORE)
+    return PBP_STORE.read(spark, f"{store_root}/pbp")
 
 
 _AS_OF = dt.date(2026, 1, 15)

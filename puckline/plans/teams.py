@@ -83,10 +83,12 @@ def team_season_xg(games: DataFrame) -> DataFrame:
 
 
 def last_team_games(rows: DataFrame, n: int) -> DataFrame:
-    """Each team's ``n`` highest-numbered games. The per-team window has a
-    literal bound, so Spark plans a group limit before the sort."""
+    """Each team's ``n`` highest-numbered games (all of a game's rows, should
+    a team be listed on both sides of one game). The per-team window has a
+    literal bound, so Spark keeps at most ``n`` games per team in each task
+    before the shuffle."""
     w = Window.partitionBy("league", "team").orderBy(F.col("game_id").desc())
-    return rows.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= n).drop("__n")
+    return rows.withColumn("__n", F.dense_rank().over(w)).where(F.col("__n") <= n).drop("__n")
 
 
 def team_recent_xg(shots: DataFrame, n: int = 5) -> DataFrame:
@@ -187,7 +189,7 @@ team_season_xg AS (
 ),
 all_rows AS ({_team_rows_sql('games_xg')}),
 recent_rows AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league, team ORDER BY game_id DESC) AS n FROM all_rows)
+  SELECT * FROM (SELECT *, dense_rank() OVER (PARTITION BY league, team ORDER BY game_id DESC) AS n FROM all_rows)
   WHERE n <= {_DEFAULT.recent_games}
 ),
 recent_venues AS ({_venue_sql('recent_rows')}),
@@ -212,7 +214,7 @@ team_season_xg_zero AS (
 team_recent_xg_zero AS (
   SELECT league, team, sum((xg_for)::DECIMAL(38,18))::DOUBLE AS xg_for, sum((xg_against)::DECIMAL(38,18))::DOUBLE AS xg_against,
          sum((xg_for)::DECIMAL(38,18))::DOUBLE / nullif(sum((xg_for)::DECIMAL(38,18))::DOUBLE + sum((xg_against)::DECIMAL(38,18))::DOUBLE, 0) AS xg_share
-  FROM (SELECT *, row_number() OVER (PARTITION BY league, team ORDER BY game_id DESC) AS n FROM zero_rows)
+  FROM (SELECT *, dense_rank() OVER (PARTITION BY league, team ORDER BY game_id DESC) AS n FROM zero_rows)
   WHERE n <= {_DEFAULT.recent_games}
   GROUP BY league, team
 )"""

@@ -25,6 +25,8 @@ from puckline.sources.stores import (
     LINEUP_DDL,
     PBP_DDL,
     StoreLayout,
+    read_games,
+    read_index,
     replace_games,
     with_game_dates,
 )
@@ -62,11 +64,8 @@ def merge_batch(
     if attach_dates is not None:
         incoming = attach_dates(incoming)
     games = incoming.select("league", "game_id").distinct()
-    current = layout.read(spark, store_path, keep_partitions=True)
-    stored = current.join(games, ["league", "game_id"], "left_semi").where(
-        F.col(BATCH_COLUMN) != F.lit(batch_id)
-    )
-    candidates = stored.unionByName(incoming.select(*current.columns))
+    stored = read_games(spark, store_path, layout, games).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
+    candidates = stored.unionByName(incoming.select(*stored.columns))
     newest = latest_delivery(candidates)
     replace_games(spark, store_path, layout, newest, games, _staging(staging_root, "store", batch_id))
     return games
@@ -110,11 +109,10 @@ def store_upsert_stream(
 def refresh_game_xg(
     spark: SparkSession, root: str, games: DataFrame, scores: DataFrame, multipliers: DataFrame, batch_id: int, label: str
 ) -> None:
-    """Recompute the per-game figures of ``games`` from the current stores."""
-    pbp = PBP_STREAM_STORE.read(spark, f"{root}/pbp").select(*PBP_COLUMNS).join(games, ["league", "game_id"], "left_semi")
-    lineups = LINEUP_STREAM_STORE.read(spark, f"{root}/lineups").select(*LINEUP_COLUMNS).join(
-        games.select("game_id"), "game_id", "left_semi"
-    )
+    """Recompute the per-game figures of ``games`` from the current stores,
+    reading only the store partitions that hold those games."""
+    pbp = read_games(spark, f"{root}/pbp", PBP_STREAM_STORE, games).select(*PBP_COLUMNS)
+    lineups = read_games(spark, f"{root}/lineups", LINEUP_STREAM_STORE, games).select(*LINEUP_COLUMNS)
     figures = game_xg(shot_facts(attach_scores(pbp, scores), lineups, multipliers))
     replace_games(
         spark, f"{root}/game_xg", GAME_XG_STORE, figures, games, _staging(root, f"game-xg-{label}", batch_id)
@@ -141,8 +139,7 @@ def streaming_game_xg(
         games.unpersist()
 
     def lineup_dates(rows: DataFrame) -> DataFrame:
-        stored = PBP_STREAM_STORE.read(spark, f"{root}/pbp")
-        return with_game_dates(rows, stored)
+        return with_game_dates(rows, read_index(spark, f"{root}/pbp", PBP_STREAM_STORE))
 
     def lineup_batch(batch: DataFrame, batch_id: int) -> None:
         games = merge_batch(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from puckline.plans import refresh, store
 from puckline.plans.store import PBP_COLUMNS
-from puckline.sources.stores import PBP_STORE
+from puckline.sources.stores import LINEUP_STORE, PBP_STORE, game_index, partition_filter, read_index
 from puckline.streaming.stores import store_upsert_stream
 from tests.helpers import assert_same_rows
 
@@ -33,6 +33,22 @@ def test_refresh_twice_gives_the_same_store(spark, data_dir, scratch_dir):
     )
     again = PBP_STORE.read(spark, f"{scratch_dir}/pbp").collect()
     assert_same_rows(again, first, "second refresh")
+    for name, layout in (("pbp", PBP_STORE), ("lineups", LINEUP_STORE)):
+        path = f"{scratch_dir}/{name}"
+        kept = spark.read.parquet(f"{path}/_games").collect()
+        derived = game_index(layout.read(spark, path, keep_partitions=True), layout).collect()
+        assert_same_rows(kept, derived, f"{name} game index")
+        assert_same_rows(read_index(spark, path, layout).collect(), derived, f"{name} index read")
+
+
+def test_partition_filter_selects_exactly_the_listed_partitions(spark):
+    rows = [("A", dt.date(2026, 1, 1)), ("A", dt.date(2026, 1, 2)), ("B", dt.date(2026, 1, 1)), ("B", None),
+            ("C", dt.date(2026, 1, 3))]
+    df = spark.createDataFrame(rows, "league STRING, date DATE")
+    wanted = [("A", dt.date(2026, 1, 2)), ("B", None), ("B", dt.date(2026, 1, 1))]
+    got = {tuple(r) for r in df.where(partition_filter(["league", "date"], wanted)).collect()}
+    assert got == set(wanted)
+    assert df.where(partition_filter(["league", "date"], [])).count() == 0
 
 
 def test_one_pass_replay_equals_daily_runs(spark, data_dir, scratch_dir):
