@@ -1,5 +1,8 @@
 """Landed responses: the gate's choice per source, and parsers checked by
-round trips and against a plain HTML parser over the landed pages."""
+round trips and against a plain HTML parser over the landed pages.
+
+Every name, ID, link and response body written in this file is made up for
+the tests."""
 
 from __future__ import annotations
 
