@@ -6,20 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Exact accumulator for double measures: every value is rounded to 18 decimal
-# places once, and the decimal sum does not depend on the order of addition.
-EXACT_SUM_TYPE = "decimal(38,18)"
+# Fixed-point scale of exact sums: each value is rounded (half to even) to a
+# multiple of 2**-45, about 3e-14, before it is added.
+EXACT_SUM_SCALE = float(2**45)
 
 
 def exact_sum(value) -> Column:
     """Sum of a double column that is the same for every partitioning.
 
     Floating-point addition depends on order, so a distributed ``sum`` can
-    differ in the last bits between runs and flip near-tied ranks. Summing
-    in a wide decimal is exact; the total is returned as a double.
+    differ in the last bits between runs and flip near-tied ranks. Each value
+    is turned into an integer count of 2**-45 steps and the integers are
+    added in a decimal, which is exact in any order, stays on the fast
+    long-backed path while the total is below 10**18 steps (about 28,000),
+    and cannot overflow. The total is returned as a double.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.cast(EXACT_SUM_TYPE)).cast("double")
+    steps = F.rint(v * F.lit(EXACT_SUM_SCALE)).cast("long").cast("decimal(20,0)")
+    return F.sum(steps).cast("double") / F.lit(EXACT_SUM_SCALE)
 
 
 def strict_sum(value, condition: Column | None = None) -> Column:

@@ -72,8 +72,8 @@ def shooter_type() -> str:
 
 
 INDIVIDUAL_XG_BODY = """
-SELECT shooter_id, coalesce(max(multiplier), 1.0) AS xg_adjustment_500, sum((xg)::DECIMAL(38,18))::DOUBLE AS i_xg_raw,
-       sum((xg)::DECIMAL(38,18))::DOUBLE * coalesce(max(multiplier), 1.0) AS i_xg_adjusted
+SELECT shooter_id, coalesce(max(multiplier), 1.0) AS xg_adjustment_500, (sum(CAST(round_even(((xg)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS i_xg_raw,
+       (sum(CAST(round_even(((xg)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) * coalesce(max(multiplier), 1.0) AS i_xg_adjusted
 FROM shot_facts GROUP BY shooter_id
 """
 
@@ -89,12 +89,12 @@ credits AS (
 )"""
 
 ON_ICE_XG_BODY = """
-SELECT skater_id, sum((xg)::DECIMAL(38,18))::DOUBLE AS oi_xg_raw, sum((xg_adj)::DECIMAL(38,18))::DOUBLE AS oi_xg_adjusted
+SELECT skater_id, (sum(CAST(round_even(((xg)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS oi_xg_raw, (sum(CAST(round_even(((xg_adj)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS oi_xg_adjusted
 FROM credits WHERE skater_id > 0 GROUP BY skater_id
 """
 
 SKATER_GAME_XG_BODY = """
-SELECT skater_id, game_id, sum((i)::DECIMAL(38,18))::DOUBLE AS i_xg_adjusted, sum((oi)::DECIMAL(38,18))::DOUBLE AS oi_xg_adjusted FROM (
+SELECT skater_id, game_id, (sum(CAST(round_even(((i)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS i_xg_adjusted, (sum(CAST(round_even(((oi)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS oi_xg_adjusted FROM (
   SELECT shooter_id AS skater_id, game_id, xg_adj AS i, 0.0 AS oi FROM shot_facts
   WHERE shooter_id IS NOT NULL
   UNION ALL

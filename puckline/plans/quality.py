@@ -61,8 +61,8 @@ flagged AS (
 ),
 t AS (
   SELECT league, game_id, count(*)::BIGINT AS n_shots, count(*) FILTER (WHERE covered)::BIGINT AS n_with_lineup,
-         sum(xg::DECIMAL(38,18))::DOUBLE AS xg,
-         sum((CASE WHEN covered THEN xg ELSE 0.0 END)::DECIMAL(38,18))::DOUBLE AS xg_with_lineup
+         (sum(CAST(round_even((xg) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg,
+         (sum(CAST(round_even(((CASE WHEN covered THEN xg ELSE 0.0 END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_with_lineup
   FROM flagged GROUP BY league, game_id
 )
 SELECT league, game_id, n_shots, n_with_lineup, xg, xg_with_lineup,
@@ -82,7 +82,7 @@ SELECT league, count(*)::BIGINT AS n_shots,
        count(*) FILTER (WHERE has_row AND NOT has_mult)::BIGINT AS n_null_multiplier,
        count(*) FILTER (WHERE shooter_id IS NOT NULL AND NOT has_row)::BIGINT AS n_without_row,
        count(*) FILTER (WHERE shooter_id IS NULL)::BIGINT AS n_without_shooter,
-       sum(xg::DECIMAL(38,18))::DOUBLE AS xg,
-       sum((CASE WHEN has_mult THEN xg ELSE 0.0 END)::DECIMAL(38,18))::DOUBLE AS xg_with_multiplier
+       (sum(CAST(round_even((xg) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg,
+       (sum(CAST(round_even(((CASE WHEN has_mult THEN xg ELSE 0.0 END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_with_multiplier
 FROM j GROUP BY league
 """

@@ -186,8 +186,8 @@ recent_games AS (
 recent_skater_xg AS (
   SELECT p.skater_id, coalesce(s.i_xg_adjusted, 0.0) AS i_xg_adjusted, coalesce(s.oi_xg_adjusted, 0.0) AS oi_xg_adjusted
   FROM recent_profile p LEFT JOIN (
-    SELECT g.skater_id, sum(g.i_xg_adjusted::DECIMAL(38,18))::DOUBLE AS i_xg_adjusted,
-           sum(g.oi_xg_adjusted::DECIMAL(38,18))::DOUBLE AS oi_xg_adjusted
+    SELECT g.skater_id, (sum(CAST(round_even((g.i_xg_adjusted) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS i_xg_adjusted,
+           (sum(CAST(round_even((g.oi_xg_adjusted) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS oi_xg_adjusted
     FROM skater_game_xg g JOIN recent_games r ON r.skater_id = g.skater_id AND r.game_id = g.game_id
     GROUP BY g.skater_id
   ) s ON s.skater_id = p.skater_id
@@ -255,8 +255,8 @@ on_ice AS (
 ),
 sums AS (
   SELECT skater_id,
-    sum((CASE WHEN event_team_home = (CASE WHEN home_away = 'H' THEN 1 ELSE 0 END) THEN xg_adj END)::DECIMAL(38,18))::DOUBLE AS xg_for,
-    sum((CASE WHEN event_team_home = (CASE WHEN home_away = 'H' THEN 0 ELSE 1 END) THEN xg_adj END)::DECIMAL(38,18))::DOUBLE AS xg_against
+    (sum(CAST(round_even(((CASE WHEN event_team_home = (CASE WHEN home_away = 'H' THEN 1 ELSE 0 END) THEN xg_adj END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_for,
+    (sum(CAST(round_even(((CASE WHEN event_team_home = (CASE WHEN home_away = 'H' THEN 0 ELSE 1 END) THEN xg_adj END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_against
   FROM on_ice GROUP BY skater_id
 )
 SELECT p.skater_id, coalesce(s.xg_for, 0.0) AS oi_xg_for, coalesce(s.xg_against, 0.0) AS oi_xg_against,

@@ -151,8 +151,8 @@ _DEFAULT = RunConfig()
 GAMES_CTE = f"""{SHOT_FACTS_CTE},
 games_xg AS (
   SELECT game_id, league, date, home_team, away_team,
-         sum((CASE WHEN event_team_home = 1 THEN xg_adj END)::DECIMAL(38,18))::DOUBLE AS home_xg,
-         sum((CASE WHEN event_team_home = 0 THEN xg_adj END)::DECIMAL(38,18))::DOUBLE AS away_xg
+         (sum(CAST(round_even(((CASE WHEN event_team_home = 1 THEN xg_adj END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS home_xg,
+         (sum(CAST(round_even(((CASE WHEN event_team_home = 0 THEN xg_adj END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS away_xg
   FROM shot_facts GROUP BY game_id, league, date, home_team, away_team
 ),
 game_xg AS (SELECT * FROM games_xg WHERE home_xg IS NOT NULL)"""
@@ -171,7 +171,7 @@ def _venue_sql(rows: str) -> str:
     def strict(col, venue):
         cond = "is_home" if venue == "home" else "NOT is_home"
         return (f"CASE WHEN count(CASE WHEN {cond} THEN {col} END) = count(CASE WHEN {cond} THEN 1 END) "
-                f"THEN sum((CASE WHEN {cond} THEN {col} END)::DECIMAL(38,18))::DOUBLE END")
+                f"THEN (sum(CAST(round_even(((CASE WHEN {cond} THEN {col} END)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) END")
     return f"""
   SELECT league, team, count(CASE WHEN is_home THEN 1 END) AS n_home,
          {strict('xg_for', 'home')} AS home_for, {strict('xg_against', 'home')} AS home_against,
@@ -207,13 +207,13 @@ zero_rows AS (
   FROM all_rows
 ),
 team_season_xg_zero AS (
-  SELECT league, team, sum((xg_for)::DECIMAL(38,18))::DOUBLE AS xg_for, sum((xg_against)::DECIMAL(38,18))::DOUBLE AS xg_against,
-         sum((xg_for)::DECIMAL(38,18))::DOUBLE / nullif(sum((xg_for)::DECIMAL(38,18))::DOUBLE + sum((xg_against)::DECIMAL(38,18))::DOUBLE, 0) AS xg_share
+  SELECT league, team, (sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_for, (sum(CAST(round_even(((xg_against)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_against,
+         (sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) / nullif((sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) + (sum(CAST(round_even(((xg_against)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0), 0) AS xg_share
   FROM zero_rows GROUP BY league, team
 ),
 team_recent_xg_zero AS (
-  SELECT league, team, sum((xg_for)::DECIMAL(38,18))::DOUBLE AS xg_for, sum((xg_against)::DECIMAL(38,18))::DOUBLE AS xg_against,
-         sum((xg_for)::DECIMAL(38,18))::DOUBLE / nullif(sum((xg_for)::DECIMAL(38,18))::DOUBLE + sum((xg_against)::DECIMAL(38,18))::DOUBLE, 0) AS xg_share
+  SELECT league, team, (sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_for, (sum(CAST(round_even(((xg_against)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) AS xg_against,
+         (sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) / nullif((sum(CAST(round_even(((xg_for)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0) + (sum(CAST(round_even(((xg_against)) * 35184372088832.0, 0) AS BIGINT)::HUGEINT)::DOUBLE / 35184372088832.0), 0) AS xg_share
   FROM (SELECT *, dense_rank() OVER (PARTITION BY league, team ORDER BY game_id DESC) AS n FROM zero_rows)
   WHERE n <= {_DEFAULT.recent_games}
   GROUP BY league, team
