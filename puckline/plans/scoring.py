@@ -3,7 +3,9 @@ fitted classifier whose goal-class probability becomes ``xg``.
 
 Any ``DataFrame -> DataFrame`` function can serve as the feature function,
 as long as it keeps the event key; it may drop events it cannot score. Any
-fitted Spark ML model with a ``probability`` vector column can score. A
+fitted Spark ML model with a ``probability`` vector column can score, and
+a model from outside Spark ML (a boosted-trees booster, an ONNX session)
+can score through ``score_with_function``, which feeds it Arrow batches. A
 default feature function and a logistic-regression pipeline are provided so
 the round trip runs end to end on the stored events.
 """
@@ -15,9 +17,10 @@ from collections.abc import Callable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from puckline.plans.shots import keyed_events
 
@@ -76,3 +79,22 @@ def score_probability(features: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(features).select(
         *KEY_COLUMNS, "game_id", "event_id", vector_to_array("probability").getItem(1).alias("xg")
     )
+
+
+def score_with_function(
+    features: DataFrame,
+    make_predict_fn: Callable,
+    input_cols: list[str],
+    batch_size: int = 8192,
+) -> DataFrame:
+    """Score featured events with a model from outside Spark ML.
+
+    ``make_predict_fn()`` is called once per Python worker and returns a
+    function that takes one NumPy array per input column (a batch of events)
+    and returns their goal probabilities. Spark sends the columns to it in
+    Arrow batches of ``batch_size`` rows, so the model is loaded once and
+    applied to whole batches, never row by row.
+    """
+    predict = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=batch_size)
+    cols = [F.col(c).cast("double") for c in input_cols]
+    return features.select(*KEY_COLUMNS, "game_id", "event_id", predict(*cols).alias("xg"))
