@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from puckline.operators import latest_delivery
 from puckline.plans.schedule import refresh_worklist
 from puckline.plans.store import LINEUP_COLUMNS, PBP_COLUMNS
+from puckline.sources.tables import game_batch
 from puckline.sources.stores import (
     LINEUP_STORE,
     PBP_STORE,
@@ -101,12 +102,11 @@ def full_rebuild(
         .distinct()
     )
     cut = _midnight(as_of + dt.timedelta(days=1))
-    pbp = latest_delivery(
-        pbp_events.where(F.col("loaded_at") < cut).join(games, ["league", "game_id"], "left_semi").select(*PBP_COLUMNS)
-    )
-    lu = latest_delivery(
-        lineups.where(F.col("loaded_at") < cut).join(games, ["league", "game_id"], "left_semi").select(*LINEUP_COLUMNS)
+    pbp_rows, lineup_rows = game_batch(
+        pbp_events.where(F.col("loaded_at") < cut), lineups.where(F.col("loaded_at") < cut), games
     )
+    pbp = latest_delivery(pbp_rows.select(*PBP_COLUMNS))
+    lu = latest_delivery(lineup_rows.select(*LINEUP_COLUMNS))
     write_store(pbp, f"{store_root}/pbp", PBP_STORE)
     dates = read_index(spark, f"{store_root}/pbp", PBP_STORE)
     write_store(with_game_dates(lu, dates), f"{store_root}/lineups", LINEUP_STORE)

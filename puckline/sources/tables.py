@@ -30,6 +30,17 @@ def read_tables(spark: SparkSession, root: str, names=INPUT_TABLES) -> dict[str,
     return {n: read_table(spark, root, n) for n in names}
 
 
+def game_batch(pbp_events: DataFrame, lineups: DataFrame, games: DataFrame, keys=("league", "game_id")):
+    """The play-by-play and line-up rows of the listed games: each table is
+    semi-joined to the (small) game list, so only those games' rows leave
+    the scan and nothing is collected to the driver."""
+    listed = games.select(*keys).distinct()
+    return (
+        pbp_events.join(listed, list(keys), "left_semi"),
+        lineups.join(listed, list(keys), "left_semi"),
+    )
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
