@@ -387,6 +387,13 @@ def club_schedule_scan_table(spark: SparkSession, root: str) -> DataFrame:
     return landed.club_schedule_scan(landed.good_bodies(attempts, gate, ["club_schedule"]))
 
 
+def landed_season_schedule_table(spark: SparkSession, root: str) -> DataFrame:
+    """The regular-season schedule merged from the landed club schedules."""
+    landed, attempts, gate = _landed(spark, root)
+    rows = landed.club_schedule_scan(landed.good_bodies(attempts, gate, ["club_schedule"]))
+    return schedule.landed_season_schedule(rows, DEFAULT.season)
+
+
 def skater_summary_scan_table(spark: SparkSession, root: str) -> DataFrame:
     landed, attempts, gate = _landed(spark, root)
     return landed.skater_summary_scan(landed.good_bodies(attempts, gate, ["skater_summary"]))
