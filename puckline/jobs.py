@@ -136,10 +136,13 @@ class Inputs:
 
     @property
     def recent_skater_xg(self):
-        return self._get(
-            "recent_skater_xg",
-            lambda: recent.recent_skater_xg(self.recent_games, self.skater_game_xg, self.recent_profile),
-        )
+        def build():
+            # Only the games some skater played recently matter: the shots are
+            # cut to those games before the per-skater credits fan out.
+            shots = recent.shots_in_recent_games(self.shot_facts, self.recent_games)
+            return recent.recent_skater_xg(self.recent_games, attribution.skater_game_xg(shots), self.recent_profile)
+
+        return self._get("recent_skater_xg", build)
 
     @property
     def team_season(self):
