@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puckline.functions import id_after_marker
+from puckline.operators import broadcast_if_small
 
 HTML_STAGES = ("rates_individual_season", "rates_on_ice_season", "rates_individual_recent", "rates_on_ice_recent")
 JSON_STAGES = ("game_log", "club_schedule", "skater_summary")
@@ -70,7 +71,9 @@ def good_bodies(attempts: DataFrame, gate: DataFrame, stages) -> DataFrame:
     chosen = gate.where(F.col("ok") & F.col("stage").isin(*stages)).select(
         F.col("good_attempt_id").alias("attempt_id")
     )
-    return attempts.join(chosen, "attempt_id", "inner").select("attempt_id", "stage", "source_key", "body")
+    # One ID per source: broadcast when small, so the bodies are never shuffled.
+    picked = attempts.where(F.col("stage").isin(*stages)).join(broadcast_if_small(chosen), "attempt_id", "inner")
+    return picked.select("attempt_id", "stage", "source_key", "body")
 
 
 # JSON responses
