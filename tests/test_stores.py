@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from puckline.plans import refresh, store
 from puckline.plans.store import PBP_COLUMNS
 from puckline.sources.stores import LINEUP_STORE, PBP_STORE, game_index, partition_filter, read_index
-from puckline.streaming.stores import store_upsert_stream
+from puckline.plans import shots, teams
+from puckline.streaming.stores import store_upsert_stream, streaming_game_xg
 from tests.helpers import assert_same_rows
 
 AS_OF = dt.date(2026, 1, 15)
@@ -82,3 +83,28 @@ def test_stream_store_equals_batch_store_across_restarts(spark, data_dir, scratc
     got = store_upsert_stream(spark, f"{landing}/part-*/*.parquet", root, max_files=1).collect()
     expected = store.season_store(pbp).collect()
     assert_same_rows(got, expected, "stream store")
+
+
+def test_streamed_game_xg_equals_batch_after_a_restart(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    pbp = spark.read.parquet(f"{root}/pbp_events.parquet").select(*PBP_COLUMNS)
+    lineups = spark.read.parquet(f"{root}/lineups.parquet")
+    scores = spark.read.parquet(f"{root}/shot_scores.parquet")
+    mult = spark.read.parquet(f"{root}/shooter_multipliers.parquet")
+    landing = f"{scratch_dir}/landing"
+    # Newest deliveries land first; older ones arrive after the ones superseding them.
+    versions = [r[0] for r in pbp.select("loaded_at").distinct().orderBy(F.desc("loaded_at")).collect()]
+    halves = [versions[0::2], versions[1::2]]
+    for i, half in enumerate(halves):
+        pbp.where(F.col("loaded_at").isin(half)).write.parquet(f"{landing}/pbp-{i}")
+        lineups.where(F.col("loaded_at").isin(half)).write.parquet(f"{landing}/lineups-{i}")
+    out = f"{scratch_dir}/stream"
+    streaming_game_xg(spark, f"{landing}/pbp-0/*.parquet", f"{landing}/lineups-0/*.parquet", scores, mult, out)
+    got = streaming_game_xg(
+        spark, f"{landing}/pbp-*/*.parquet", f"{landing}/lineups-*/*.parquet", scores, mult, out
+    ).collect()
+    batch_store = store.season_store(pbp)
+    facts = shots.shot_facts(shots.attach_scores(batch_store, scores), store.lineup_store(lineups), mult)
+    expected = teams.game_xg(facts).collect()
+    assert expected
+    assert_same_rows(got, expected, "streamed game xG")
