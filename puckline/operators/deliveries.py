@@ -26,4 +26,4 @@ def latest_delivery(df: DataFrame, game_key: str = "game_id", version: str = "lo
     partition across tasks.
     """
     newest = newest_versions(df, game_key, version)
-    return df.join(broadcast_if_small(newest), [game_key, version], "left_semi")
+    return df.join(broadcast_if_small(newest), [game_key, version], "left_semi").select(*df.columns)
