@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from puckline.plans import refresh, store
 from puckline.plans.store import PBP_COLUMNS
-from puckline.sources.stores import LINEUP_STORE, PBP_STORE, game_index, partition_filter, read_index
+from puckline.sources.stores import (
+    LINEUP_STORE,
+    PBP_STORE,
+    game_index,
+    partition_filter,
+    partition_folder,
+    path_exists,
+    read_index,
+)
 from puckline.plans import shots, teams
 from puckline.streaming.stores import store_upsert_stream, streaming_game_xg
 from tests.helpers import assert_same_rows
@@ -108,3 +116,12 @@ def test_streamed_game_xg_equals_batch_after_a_restart(spark, data_dir, scratch_
     expected = teams.game_xg(facts).collect()
     assert expected
     assert_same_rows(got, expected, "streamed game xG")
+
+
+def test_partition_folder_names_match_the_writer(spark, scratch_dir):
+    # Made-up league codes with characters that partition folder names escape.
+    values = [("A:1", dt.date(2026, 1, 1)), ("B/2", None), ("C%3", dt.date(2026, 1, 2)), ("Ünï", dt.date(2026, 1, 3))]
+    df = spark.createDataFrame([(v[0], v[1], 1) for v in values], "league STRING, date DATE, x INT")
+    df.write.partitionBy("league", "date").parquet(f"{scratch_dir}/t")
+    for v in values:
+        assert path_exists(spark, f"{scratch_dir}/t/{partition_folder(spark, ['league', 'date'], v)}"), v
