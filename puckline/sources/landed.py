@@ -177,6 +177,12 @@ def snake_header(c: Column) -> Column:
     return F.regexp_replace(h, r"^_+|_+$", "")
 
 
+def without_first(cells: Column) -> Column:
+    """Every cell but the first (the page's throwaway first column), however
+    many there are."""
+    return F.filter(cells, lambda _, i: i > 0)
+
+
 def rate_pages(bodies: DataFrame) -> DataFrame:
     """Split each page into header names, body rows and player links."""
     table = F.regexp_extract(F.col("body"), r"(?s)<table[^>]*>(.*?)</table>", 1)
@@ -187,7 +193,7 @@ def rate_pages(bodies: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.col("body"), F.lit(r"<a\s[^>]*href=\"([^\"]*)\""), 1), lambda h: unescape_html(h)
     )
     long_links = F.filter(links, lambda h: F.length(h) >= PLAYER_LINK_MIN_LENGTH)
-    headers = F.slice(F.regexp_extract_all(header_row, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1), 2, 1000)
+    headers = without_first(F.regexp_extract_all(header_row, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1))
     return bodies.select(
         "attempt_id", "stage", "source_key",
         F.transform(headers, lambda h: snake_header(cell_text(h))).alias("names"),
@@ -216,7 +222,7 @@ def rate_page_scan(bodies: DataFrame, with_source: bool = False) -> DataFrame:
     exploded = pages.select(
         "stage", "source_key", "names", F.posexplode("rows").alias("__pos", "__row")
     )
-    cells = F.slice(F.regexp_extract_all(F.col("__row"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1), 2, 1000)
+    cells = without_first(F.regexp_extract_all(F.col("__row"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1))
     row_links = F.filter(
         F.transform(F.regexp_extract_all(F.col("__row"), F.lit(r"<a\s[^>]*href=\"([^\"]*)\""), 1), unescape_html),
         lambda h: F.length(h) >= PLAYER_LINK_MIN_LENGTH,
