@@ -201,3 +201,31 @@ def test_five_on_five_counts_a_repeated_id_once_and_uses_the_logged_side(spark):
     assert got[101].skater == "A One"
     assert (got[201].oi_xg_for, got[201].oi_xg_against) == (0.25, 0.5)
     assert got[301].oi_xg_for == 0.0 and got[301].oi_xg_perc is None and got[301].skater is None
+
+
+def test_lineup_duplicates_count_empty_slots_as_equal(spark):
+    from puckline.plans.store import lineup_duplicates
+
+    rows = [
+        _lineup(1, 10, (101, 102, 103, 104, 105, 0), (201, 202, 203, 204, 205, 0)),
+        _lineup(1, 10, (101, 102, 103, 104, 105, None), (201, 202, 203, 204, 205, 0)),  # same line-up
+        _lineup(1, 20, (101, 102, 103, 104, 105, 0), (201, 202, 203, 204, 205, 0)),
+        _lineup(1, 20, (101, 102, 103, 104, 106, 0), (201, 202, 203, 204, 205, 0)),  # a line change
+        _lineup(1, 30, (101, 102, 103, 104, 105, 0), (201, 202, 203, 204, 205, 0)),  # one row: not reported
+    ]
+    got = {(r.game_time_s, r.n_rows, r.n_distinct) for r in lineup_duplicates(spark.createDataFrame(rows, LINEUPS_IN))
+           .collect()}
+    assert got == {(10, 2, 1), (20, 2, 2)}
+
+
+def test_shots_without_lineup_keep_repeated_rows(spark):
+    from puckline.plans.shots import shots_without_lineup
+
+    shots = spark.createDataFrame([
+        _shot(1, 1, 10, 1, 101, 0.5),
+        _shot(1, 2, 11, 1, 101, 0.25),
+        _shot(1, 2, 11, 1, 101, 0.25),  # a repeated row stays repeated
+    ], SCORED_DDL)
+    lineups = spark.createDataFrame([_lineup(1, 10, (101, 0, 0, 0, 0, 0), (201, 0, 0, 0, 0, 0))], LINEUPS_IN)
+    got = sorted((r.event_id, r.xg) for r in shots_without_lineup(shots, lineups).collect())
+    assert got == [(2, 0.25), (2, 0.25)]
