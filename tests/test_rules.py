@@ -229,3 +229,21 @@ def test_shots_without_lineup_keep_repeated_rows(spark):
     lineups = spark.createDataFrame([_lineup(1, 10, (101, 0, 0, 0, 0, 0), (201, 0, 0, 0, 0, 0))], LINEUPS_IN)
     got = sorted((r.event_id, r.xg) for r in shots_without_lineup(shots, lineups).collect())
     assert got == [(2, 0.25), (2, 0.25)]
+
+
+def test_directory_takes_the_current_club_and_applies_overrides(spark):
+    from puckline.plans.directory import skater_directory
+
+    season = spark.createDataFrame([(1,), (2,)], "skater_id BIGINT")
+    recent = spark.createDataFrame([(2,), (3,), (4,)], "skater_id BIGINT")
+    # Made-up skaters; 1 and 2 share a name.
+    bio = spark.createDataFrame(
+        [(1, "Sam Lee", "AAA,BBB", "D"), (2, "Sam Lee", "CCC", "L"), (3, "Ana Ö", "DDD", None)],
+        "skater_id BIGINT, skater STRING, teams STRING, position STRING",
+    )
+    got = {r.skater_id: r for r in skater_directory(season, recent, bio, {2: "Sam Lee (CCC)"}).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert (got[1].skater, got[1].team, got[1].pos) == ("Sam Lee", "BBB", "D")
+    assert (got[2].skater, got[2].team, got[2].pos) == ("Sam Lee (CCC)", "CCC", "F")
+    assert got[3].pos is None and got[3].skater == "Ana Ö"
+    assert (got[4].skater, got[4].team, got[4].pos) == (None, None, None)
