@@ -247,3 +247,21 @@ def test_directory_takes_the_current_club_and_applies_overrides(spark):
     assert (got[2].skater, got[2].team, got[2].pos) == ("Sam Lee (CCC)", "CCC", "F")
     assert got[3].pos is None and got[3].skater == "Ana Ö"
     assert (got[4].skater, got[4].team, got[4].pos) == (None, None, None)
+
+
+def test_recent_games_take_each_skaters_latest_logged_games(spark):
+    d = dt.date
+    logs = spark.createDataFrame([
+        (1, 10, d(2026, 1, 14), "H", 2, 5),
+        (1, 10, d(2026, 1, 14), "H", 2, 4),  # repeated pair: the lowest source row counts
+        (1, 11, d(2026, 1, 12), "R", 2, 3),
+        (1, 12, d(2026, 1, 12), "H", 2, 2),  # same date: the lower source row comes first
+        (1, 13, d(2026, 1, 10), "R", 2, 1),
+        (1, 14, d(2026, 1, 15), "H", 2, 6),  # the run date itself is excluded
+        (1, 15, d(2025, 12, 15), "H", 2, 7),  # 31 days before: outside the window
+        (1, 16, d(2026, 1, 13), "H", 1, 8),  # not a regular-season game
+        (2, 10, d(2026, 1, 14), "R", 2, 9),
+    ], "skater_id BIGINT, game_id BIGINT, date DATE, home_away STRING, game_type INT, source_row BIGINT")
+    profile = spark.createDataFrame([(1, 3), (2, 5), (3, 2)], "skater_id BIGINT, gp INT")
+    got = sorted((r.skater_id, r.game_id, r.game_count) for r in recent.recent_games(logs, profile).collect())
+    assert got == [(1, 10, 1), (1, 11, 3), (1, 12, 2), (2, 10, 1)]
