@@ -265,3 +265,15 @@ def test_recent_games_take_each_skaters_latest_logged_games(spark):
     profile = spark.createDataFrame([(1, 3), (2, 5), (3, 2)], "skater_id BIGINT, gp INT")
     got = sorted((r.skater_id, r.game_id, r.game_count) for r in recent.recent_games(logs, profile).collect())
     assert got == [(1, 10, 1), (1, 11, 3), (1, 12, 2), (2, 10, 1)]
+
+
+def test_team_report_joins_recent_figures_and_builds_the_logo(spark):
+    ddl = "league STRING, team STRING, xg_for DOUBLE, xg_against DOUBLE, xg_share DOUBLE"
+    season_rows = spark.createDataFrame([("XHL", "AAA", 3.0, 1.0, 0.75), ("XHL", "BBB", None, 2.0, None)], ddl)
+    recent_rows = spark.createDataFrame([("XHL", "AAA", 1.0, 1.0, 0.5), ("YHL", "AAA", 9.0, 9.0, 0.5)], ddl)
+    cfg = RunConfig(logo_prefix="https://logos.example.test/")  # a made-up address
+    got = {r.team: r for r in teams.team_report(season_rows, recent_rows, cfg).collect()}
+    assert set(got) == {"AAA", "BBB"}
+    assert (got["AAA"].xg_season, got["AAA"].xg_five_gp, got["AAA"].xg_perc_five_gp) == (3.0, 1.0, 0.5)
+    assert got["BBB"].xg_five_gp is None and got["BBB"].opp_xg_season == 2.0
+    assert got["AAA"].logo == "https://logos.example.test/AAA_light.svg"
