@@ -277,3 +277,28 @@ def test_team_report_joins_recent_figures_and_builds_the_logo(spark):
     assert (got["AAA"].xg_season, got["AAA"].xg_five_gp, got["AAA"].xg_perc_five_gp) == (3.0, 1.0, 0.5)
     assert got["BBB"].xg_five_gp is None and got["BBB"].opp_xg_season == 2.0
     assert got["AAA"].logo == "https://logos.example.test/AAA_light.svg"
+
+
+def test_season_report_ranks_before_filling_and_fills_unmatched_skaters(spark):
+    from puckline.plans.season import season_report
+
+    cfg = RunConfig(season_toi_floor_override=0)
+    profile = profiles.individual_profile(spark.createDataFrame([
+        rate(1, 1, toi=60.0), rate(2, 2, toi=60.0), rate(3, 3, toi=60.0),
+    ], RATES_DDL), cfg)
+    on_ice = spark.createDataFrame(
+        [("season", "XHL", 1, "F", 1, 1, 0.5)],
+        "span STRING, league STRING, skater_id BIGINT, position STRING, oi_cf_60_rank BIGINT, "
+        "oi_scf_60_rank BIGINT, oi_sh_percent DOUBLE",
+    )
+    ind = spark.createDataFrame([(1, 1.0, 0.5, 0.5), (2, 1.0, 0.25, 0.25)],
+                                "shooter_id BIGINT, xg_adjustment_500 DOUBLE, i_xg_raw DOUBLE, i_xg_adjusted DOUBLE")
+    oi = spark.createDataFrame([(1, 1.0, 1.0)], "skater_id BIGINT, oi_xg_raw DOUBLE, oi_xg_adjusted DOUBLE")
+    bio = spark.createDataFrame([(1, "One")], "skater_id BIGINT, skater STRING")
+    got = {r.skater_id: r for r in season_report(profile, on_ice, ind, oi, bio, cfg).collect()}
+    assert [got[k].i_xg_adjusted_60_rank for k in (1, 2, 3)] == [1, 2, 3]  # no shot ranks last
+    assert got[2].oi_cf_60_rank == 0 and got[2].oi_sh_percent == 0.0  # unmatched on-ice row becomes 0
+    assert got[1].skt_xg_adjusted_percent == 0.5 and got[2].skt_xg_adjusted_percent == 0.0
+    assert got[3].oi_xg_adjusted_60_rank == 3 and got[1].oi_xg_adjusted_60_rank == 1
+    assert got[1].skater == "One" and got[2].skater is None
+    assert got[1].toi_filter == 0 and got[1].updated == cfg.as_of
