@@ -181,3 +181,23 @@ def list_parts(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row of each list element, and the elements; null lists are empty."""
     parts = pc.list_parent_indices(column)
     return np.asarray(parts, np.int64), pc.list_flatten(column)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by ``key`` so that no group is split between
+    two of them, each with ``rows`` rows or a little more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.concat_batches(held)
+        keys = table.column(key)
+        cut = int(np.flatnonzero(np.asarray(pc.equal(keys, keys[-1])))[0])
+        if cut:
+            yield table.slice(0, cut)
+        held = [table.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)

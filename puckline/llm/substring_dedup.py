@@ -98,10 +98,12 @@ def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     source, gram, resolved = base.filter("doc is not null"), max(window // 2, 1), []
     while True:
         runs = source.mapInArrow(_runs(gram, window), RUNS)
-        groups = (
+        # written first: Spark can split a join's hot keys only if no aggregate stands between shuffle and join
+        groups = materialize(
             runs.groupBy("anchor")
             .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("content") == F.max("content")).alias("same"))
-            .filter("first < last")
+            .filter("first < last"),
+            f"{folder}/{gram}-anchors",
         )
         found = materialize(runs.join(groups, "anchor"), f"{folder}/{gram}")
         resolved.append(found.filter("same and doc > first").select("doc", "mark", "start", "windows"))
