@@ -62,17 +62,18 @@ def _hit_words(all_words: Column, hit: Column) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", window: int = 10
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", window: int = 10, carry: bool = False
 ) -> DataFrame:
     """The benchmark windows that each document contains.
 
     A window is ``window`` consecutive words of an item; an item of fewer
     words is one window, one without words is none. Returns ``doc`` (the id),
-    ``mark`` (a checksum of the text), ``text``, ``n_words``, ``hit_words`` (places of the words inside any
-    occurrence of a window, from 0) and ``items`` (ids of the items with such
+    ``mark`` (a checksum of the text), ``n_words``, ``hit_words`` (places of
+    the words inside any occurrence of a window, from 0) and ``items`` (ids of the items with such
     windows, as strings in order). Null texts have no words. Items without an
     id are ignored; repeated items count once. Documents may share an id or
-    have none. Other columns are ignored.
+    have none. Other columns are ignored, unless ``carry`` asks for the whole
+    input row in ``row``.
     """
     items = (
         benchmark.filter(F.col(item_col).isNotNull())
@@ -108,15 +109,19 @@ def find_contamination(
     checked = F.filter(
         F.transform("hits", lambda h: F.struct(h.item.alias("item"), _hit_words(F.col("w"), h).alias("places"))), lambda h: F.size(h.places) > 0
     )
+    kept = ["doc", "mark"]
+    if carry:
+        row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+        base = docs.select(F.col(id_col).alias("doc"), F.hash(text_col).alias("mark"), row)
+        kept.append("row")
+    text = F.col(f"a.row.{text_col}") if carry else F.col("a.text")
     return (
         base.alias("a")
         .join(per_document.alias("b"), same, "left")
-        .select("a.doc", "a.mark", "a.text", "b.hits", plain_words(F.col("a.text")).alias("w"))
-        .select("doc", "mark", "text", F.size("w").alias("n_words"), F.when(F.col("hits").isNotNull(), checked).alias("found"))
+        .select(*(f"a.{c}" for c in kept), "b.hits", plain_words(text).alias("w"))
+        .select(*kept, F.size("w").alias("n_words"), F.when(F.col("hits").isNotNull(), checked).alias("found"))
         .select(
-            "doc",
-            "mark",
-            "text",
+            *kept,
             F.col("n_words").cast("long").alias("n_words"),
             F.coalesce(F.array_distinct(F.flatten(F.col("found.places"))), F.array().cast("array<int>")).alias("hit_words"),
             F.coalesce(F.array_sort(F.array_distinct(F.col("found.item"))), F.array().cast("array<string>")).alias("items"),

@@ -66,9 +66,10 @@ def _kept(window: int):
                 out[ends[~last] - 1] = 0x20
                 at = np.concatenate([[0], ends])[np.searchsorted(text[kept], np.arange(len(rows) + 1))]
                 removed = np.bincount(text[gone], minlength=len(rows))
+                kept_as_is = [c for c in rows.schema.names if c not in ("text", "repeated")]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc"), rows.column("mark"), pa.array(np.diff(words)), pa.array(removed.astype(np.int64)), bt.as_strings(out, at)],
-                    ["doc", "mark", "n_words", "n_removed", "kept_text"],
+                    [*(rows.column(c) for c in kept_as_is), pa.array(np.diff(words)), pa.array(removed.astype(np.int64)), bt.as_strings(out, at)],
+                    [*kept_as_is, "n_words", "n_removed", "kept_text"],
                 )
 
     return run
@@ -78,7 +79,7 @@ def _per_document(runs: DataFrame, name: str) -> DataFrame:
     return runs.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "windows")).alias(name))
 
 
-def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, carry: bool = False) -> DataFrame:
     """Each document without the words that an earlier document has in a
     window of ``window`` words.
 
@@ -90,7 +91,8 @@ def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     its text), ``n_words``, ``n_removed``, ``kept_text``. Null and empty texts
     have no words. Documents that share an id aren't compared with each other.
     Documents without an id stay whole and no other document is compared with
-    them. Other columns are ignored.
+    them. Other columns are ignored, unless ``carry`` asks for the whole input row
+    in ``row``.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "substring-dedup")
@@ -114,9 +116,12 @@ def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = resolved[0]
     for more in resolved[1:]:
         repeated = repeated.unionByName(more)
-    return base.join(_per_document(repeated, "repeated"), ["doc", "mark"], "left").mapInArrow(
-        _kept(window), "doc long, mark int, n_words long, n_removed long, kept_text string"
-    )
+    schema = "doc long, mark int, n_words long, n_removed long, kept_text string"
+    if carry:
+        row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+        base = docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), row.alias("row"))
+        schema = f"doc long, mark int, row {docs.schema.simpleString()}" + schema.removeprefix("doc long, mark int")
+    return base.join(_per_document(repeated, "repeated"), ["doc", "mark"], "left").mapInArrow(_kept(window), schema)
 
 
 def first_occurrence_table(spark: SparkSession, root: str) -> DataFrame:
