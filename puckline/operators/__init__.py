@@ -3,7 +3,6 @@
 from puckline.operators.deliveries import latest_delivery
 from puckline.operators.numbering import number_within_group
 from puckline.operators.ranking import rank_in_group
-from puckline.operators.sizing import broadcast_if_small
 from puckline.operators.slots import (
     AWAY_SLOTS,
     HOME_SLOTS,
@@ -18,7 +17,6 @@ __all__ = [
     "HOME_SLOTS",
     "LINEUP_COUNTS",
     "SLOT_COLUMNS",
-    "broadcast_if_small",
     "exact_sum",
     "latest_delivery",
     "number_within_group",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckline.operators.sizing import broadcast_if_small
 
 
 def newest_versions(df: DataFrame, game_key: str = "game_id", version: str = "loaded_at") -> DataFrame:
@@ -26,4 +25,4 @@ def latest_delivery(df: DataFrame, game_key: str = "game_id", version: str = "lo
     partition across tasks.
     """
     newest = newest_versions(df, game_key, version)
-    return df.join(broadcast_if_small(newest), [game_key, version], "left_semi").select(*df.columns)
+    return df.join(newest, [game_key, version], "left_semi").select(*df.columns)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from puckline.operators.sizing import broadcast_if_small
 
 # Rows per block of the order column: a block is numbered by one window
 # partition, so this bounds what any task sorts for a group of any size.
@@ -61,7 +60,7 @@ def number_within_group(
     )
     first = F.col("__offset") + F.col("__local") + F.lit(1)
     return (
-        local.join(broadcast_if_small(offsets), [group, "__block"], "inner")
+        local.join(offsets, [group, "__block"], "inner")
         .select(*cols, F.explode(F.sequence(first, first + F.col("__copies") - F.lit(1))).alias(name))
         .withColumn(name, F.col(name).cast("bigint"))
     )

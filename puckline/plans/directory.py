@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puckline.functions import latest_team, position_group
-from puckline.operators import broadcast_if_small
 from puckline.plans.names import override_names
 from puckline.plans.profiles import PROFILES_CTE
 
@@ -22,7 +21,7 @@ def skater_directory(
     display names that tell them apart."""
     ids = season_profile.select("skater_id").unionByName(recent_profile.select("skater_id")).distinct()
     b = bio.select("skater_id", "skater", "teams", F.col("position").alias("bio_position"))
-    df = ids.join(broadcast_if_small(b), "skater_id", "left")
+    df = ids.join(b, "skater_id", "left")
     return df.select(
         override_names(F.col("skater"), F.col("skater_id"), overrides or {}).alias("skater"),
         "skater_id",

@@ -7,7 +7,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puckline.operators import broadcast_if_small
 
 
 def override_names(name: Column, skater_id: Column, overrides: dict) -> Column:
@@ -21,7 +20,7 @@ def override_names(name: Column, skater_id: Column, overrides: dict) -> Column:
 def with_names(df: DataFrame, bio: DataFrame, overrides: dict | None = None) -> DataFrame:
     """Left-join the skater name from the directory and apply overrides."""
     names = bio.select("skater_id", F.col("skater").alias("__name"))
-    out = df.join(broadcast_if_small(names), "skater_id", "left")
+    out = df.join(names, "skater_id", "left")
     return out.withColumn("skater", override_names(F.col("__name"), F.col("skater_id"), overrides or {})).drop(
         "__name"
     )

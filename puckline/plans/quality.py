@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puckline.functions import share
-from puckline.operators import broadcast_if_small, exact_sum
+from puckline.operators import exact_sum
 from puckline.plans.shots import SCORED_CTE
 
 
@@ -39,7 +39,7 @@ def multiplier_coverage(scored: DataFrame, multipliers: DataFrame) -> DataFrame:
     m = multipliers.select(
         F.col("shooter_id").alias("__shooter"), F.col("xg_adjustment_500").alias("__mult"), F.lit(1).alias("__row")
     )
-    j = scored.join(broadcast_if_small(m), scored["shooter_id"] == m["__shooter"], "left")
+    j = scored.join(m, scored["shooter_id"] == m["__shooter"], "left")
     has_mult = F.col("__mult").isNotNull() & ~F.isnan("__mult")
     return j.groupBy("league").agg(
         F.count(F.lit(1)).alias("n_shots"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from puckline.config import RunConfig
 from puckline.functions import per_sixty, share
-from puckline.operators import AWAY_SLOTS, HOME_SLOTS, broadcast_if_small, exact_sum, rank_in_group
+from puckline.operators import AWAY_SLOTS, HOME_SLOTS, exact_sum, rank_in_group
 from puckline.plans.attribution import ATTRIBUTION_CTE
 from puckline.plans.names import fill_numeric_zero, override_names, with_names
 from puckline.plans.profiles import PROFILES_CTE
@@ -66,7 +66,7 @@ def recent_games(skater_games: DataFrame, recent_profile: DataFrame, cfg: RunCon
 def shots_in_recent_games(shots: DataFrame, recent: DataFrame) -> DataFrame:
     """Shot rows of the games in anyone's recent games. The game list is a
     few days of games, so it is broadcast when its estimated size allows."""
-    return shots.join(broadcast_if_small(recent.select("game_id").distinct()), "game_id", "left_semi")
+    return shots.join(recent.select("game_id").distinct(), "game_id", "left_semi")
 
 
 def recent_skater_xg(recent: DataFrame, sgx: DataFrame, recent_profile: DataFrame) -> DataFrame:

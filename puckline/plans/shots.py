@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckline.operators import LINEUP_COUNTS, SLOT_COLUMNS, broadcast_if_small, number_within_group
+from puckline.operators import LINEUP_COUNTS, SLOT_COLUMNS, number_within_group
 from puckline.plans.store import LINEUP_STORE_SQL, SEASON_STORE_SQL
 
 SCORED_COLUMNS = [
@@ -32,10 +32,10 @@ def event_key(store: DataFrame) -> DataFrame:
 def attach_scores(store: DataFrame, scores: DataFrame) -> DataFrame:
     """Store rows whose event has a positive goal probability, with ``xg``.
 
-    NULL, zero and missing scores drop the event; the filter on ``xg`` is
+    NULL, NaN, zero and missing scores drop the event; the filter on ``xg`` is
     pushed into the score scan before the join.
     """
-    positive = scores.where(F.col("xg") > 0).select("game_id", "event_id", "xg")
+    positive = scores.where((F.col("xg") > 0) & ~F.isnan("xg")).select("game_id", "event_id", "xg")
     events = store.select(*[c for c in SCORED_COLUMNS if c != "xg"])
     return events.join(positive, ["game_id", "event_id"], "inner").select(*SCORED_COLUMNS)
 
@@ -48,7 +48,7 @@ def shooter_multiplier(scored: DataFrame, multipliers: DataFrame) -> DataFrame:
         F.col("xg_adjustment_500").alias("__mult"),
     )
     joined = scored.join(
-        broadcast_if_small(m), scored["shooter_id"] == m["__mult_shooter"], "left"
+        m, scored["shooter_id"] == m["__mult_shooter"], "left"
     )
     return joined.withColumn(
         "multiplier", F.coalesce(F.nanvl(F.col("__mult"), F.lit(None).cast("double")), F.lit(1.0))

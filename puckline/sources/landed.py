@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puckline.functions import id_after_marker
-from puckline.operators import broadcast_if_small
 
 HTML_STAGES = ("rates_individual_season", "rates_on_ice_season", "rates_individual_recent", "rates_on_ice_recent")
 JSON_STAGES = ("game_log", "club_schedule", "skater_summary")
@@ -23,8 +22,9 @@ def is_valid_attempt(stage="stage", body="body", error="error") -> Column:
     complete: one JSON object for JSON stages, a document with a closing
     ``</table>`` tag for page stages."""
     b = F.col(body)
-    parsed = F.try_parse_json(b)
-    json_ok = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
+    # inside an array and followed by a known element, only a single complete value leaves exactly two elements
+    framed = F.from_json(F.concat(F.lit("["), b, F.lit(',"end"]')), "array<string>")
+    json_ok = (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == "end") & b.rlike(r"^\s*\{")
     html_ok = F.contains(b, F.lit("</table>"))
     kind_ok = F.when(F.col(stage).isin(*HTML_STAGES), html_ok).when(F.col(stage).isin(*JSON_STAGES), json_ok)
     return F.col(error).isNull() & b.isNotNull() & F.coalesce(kind_ok, F.lit(False))
@@ -72,7 +72,7 @@ def good_bodies(attempts: DataFrame, gate: DataFrame, stages) -> DataFrame:
         F.col("good_attempt_id").alias("attempt_id")
     )
     # One ID per source: broadcast when small, so the bodies are never shuffled.
-    picked = attempts.where(F.col("stage").isin(*stages)).join(broadcast_if_small(chosen), "attempt_id", "inner")
+    picked = attempts.where(F.col("stage").isin(*stages)).join(chosen, "attempt_id", "inner")
     return picked.select("attempt_id", "stage", "source_key", "body")
 
 
@@ -216,7 +216,8 @@ def rate_page_scan(bodies: DataFrame, with_source: bool = False) -> DataFrame:
     The first column is dropped; the skater ID is the seven characters after
     the first ``id=`` of the row's player link; a ``-`` or other non-numeric
     cell is NULL; columns a page lacks are NULL. Pages whose player-link
-    count differs from their row count yield no rows.
+    count differs from their row count yield no rows. Of equal headers the first
+    counts; cells beyond the headers are left out.
     """
     pages = rate_pages(bodies).where(F.col("n_links") == F.size("rows"))
     exploded = pages.select(
@@ -227,19 +228,17 @@ def rate_page_scan(bodies: DataFrame, with_source: bool = False) -> DataFrame:
         F.transform(F.regexp_extract_all(F.col("__row"), F.lit(r"<a\s[^>]*href=\"([^\"]*)\""), 1), unescape_html),
         lambda h: F.length(h) >= PLAYER_LINK_MIN_LENGTH,
     )
-    values = F.map_from_arrays(
-        F.slice(F.col("names"), 1, F.size(cells)), F.transform(cells, cell_text)
-    )
     typed = exploded.select(
         "stage", "source_key",
         (F.col("__pos") + 1).cast("bigint").alias("source_row"),
         id_after_marker(F.element_at(row_links, 1)).try_cast("bigint").alias("skater_id"),
-        values.alias("__values"),
+        "names",
+        F.transform(cells, cell_text).alias("__values"),
     )
     out = ["stage"] + (["source_key"] if with_source else []) + ["source_row", "skater_id"]
     cols = []
     for name, dtype in RATE_COLUMNS.items():
-        raw = F.try_element_at(F.col("__values"), F.lit(name))
+        raw = F.get("__values", F.array_position("names", name).cast("int") - 1)
         cols.append((raw if dtype == "string" else raw.try_cast(dtype)).alias(name))
     return typed.select(*out, *cols)
 

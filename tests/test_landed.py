@@ -194,3 +194,15 @@ def test_json_scans_round_trip(spark):
         ("c", 1, 7, 20252026, 1, dt.date(2025, 9, 30), "AAA", "BBB"),
         ("c", 2, 8, 20252026, 2, dt.date(2025, 10, 7), None, None),
     ]
+
+
+def test_only_one_complete_json_object_is_usable(spark):
+    # made-up bodies, some of them damaged on purpose
+    bodies = {
+        '{"data": []}': True, ' {"a": 1, "a": 2} ': True, '{"data": []} oops': False, '{"a": 1}{"b": 2}': False,
+        '{"a": 1}, {"b": 2}': False, '{"data": [1, 2': False, '"{}"': False, "[1]": False, "": False,
+    }
+    rows = [(i, "game_log", str(i), 1, body, None) for i, body in enumerate(bodies)]
+    attempts = spark.createDataFrame(rows, "attempt_id long, stage string, source_key string, attempt int, body string, error string")
+    got = {r.body: r.ok for r in attempts.select("body", landed.is_valid_attempt().alias("ok")).collect()}
+    assert got == bodies
