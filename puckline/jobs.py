@@ -74,7 +74,7 @@ class Inputs:
             ),
             "team_report": teams.team_report(self.team_season, self.team_recent, cfg),
             "five_on_five_share": recent.five_on_five_share(
-                self.shot_facts, self.recent_games, self.recent_profile, bio, cfg.name_overrides
+                self.recent_shot_facts, self.recent_games, self.recent_profile, bio, cfg.name_overrides
             ),
         }
 
@@ -134,13 +134,27 @@ class Inputs:
             "recent_games", lambda: recent.recent_games(self.table("skater_games"), self.recent_profile, self.cfg)
         )
 
+    @property
+    def recent_shot_facts(self):
+        """Shots of the games some skater played recently. Unless the shared
+        shot table is written anyway, events and line-ups are cut to those
+        games before they are joined."""
+        def build():
+            if self.persist_shots:
+                return recent.shots_in_recent_games(self.shot_facts, self.recent_games)
+            events, lineups = (
+                recent.shots_in_recent_games(df, self.recent_games) for df in (self.season_store, self.lineup_store)
+            )
+            scored = shots.attach_scores(events, self.table("shot_scores"))
+            return shots.shot_facts(scored, lineups, self.table("shooter_multipliers"))
+
+        return self._get("recent_shot_facts", build)
+
     @property
     def recent_skater_xg(self):
         def build():
-            # Only the games some skater played recently matter: the shots are
-            # cut to those games before the per-skater credits fan out.
-            shots = recent.shots_in_recent_games(self.shot_facts, self.recent_games)
-            return recent.recent_skater_xg(self.recent_games, attribution.skater_game_xg(shots), self.recent_profile)
+            credits = attribution.skater_game_xg(self.recent_shot_facts)
+            return recent.recent_skater_xg(self.recent_games, credits, self.recent_profile)
 
         return self._get("recent_skater_xg", build)
 
@@ -276,7 +290,7 @@ def recent_report_table(spark: SparkSession, root: str) -> DataFrame:
 def five_on_five_share_table(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return recent.five_on_five_share(
-        i.shot_facts, i.recent_games, i.recent_profile, i.table("skater_bio"), i.cfg.name_overrides
+        i.recent_shot_facts, i.recent_games, i.recent_profile, i.table("skater_bio"), i.cfg.name_overrides
     )
 
 
@@ -309,13 +323,71 @@ def team_recent_xg_zero_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_report_table(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root, persist_shots=True)
-    return teams.team_report(i.team_season, i.team_recent, i.cfg)
+    i = Inputs(spark, root)
+    games = materialize(teams.games_xg(i.shot_facts), work_dir(spark, "games-xg"))
+    season_xg = teams.team_season_xg(games.where("home_xg is not null"))
+    return teams.team_report(season_xg, teams.team_recent_from_games(games, i.cfg.recent_games), i.cfg)
+
+
+SEASON_FIRST_DAY = dt.date(2025, 10, 8)
+
+
+def team_xg_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """The team table as of every run date of the season."""
+    from puckline.plans import history
+
+    tables = (read_table(spark, root, n) for n in ("pbp_events", "lineups", "shot_scores", "shooter_multipliers", "game_schedule"))
+    return history.team_xg_history(*tables, SEASON_FIRST_DAY, work_dir(spark, "team-history"), DEFAULT)
+
+
+def teammate_impact_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import teammates
+
+    return teammates.teammate_impact(Inputs(spark, root).shot_facts)
+
+
+# Goals against expected goals, and corrections
+
+
+def goals_above_expected_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import finishing
+
+    i = Inputs(spark, root)
+    return finishing.goals_above_expected(
+        finishing.scored_events(i.season_store, i.table("shot_scores")), i.table("shooter_multipliers")
+    )
+
+
+def xg_calibration_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import finishing
+
+    i = Inputs(spark, root)
+    events = finishing.scored_events(i.season_store, i.table("shot_scores"))
+    return finishing.xg_calibration(events, work_dir(spark, "calibration"))
+
+
+def delivery_changes_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import corrections
+
+    return corrections.delivery_changes(read_table(spark, root, "pbp_events"))
 
 
 # Publishing and the daily run
 
 
+def report_order_table(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every row in the published reports."""
+    from puckline.plans.report_order import report_order
+
+    i = Inputs(spark, root, persist_shots=True)
+    reports = i.reports()
+    return report_order(
+        i.season_profile, i.recent_profile, season.season_xg_leaders(i.season_profile, i.individual_xg),
+        recent.recent_on_ice_ranks(i.recent_profile, i.recent_skater_xg),
+        reports["skater_directory"], reports["team_report"], reports["five_on_five_share"], work_dir(spark, "report-order"),
+    )
+
+
 def report_publish_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five report tables under a fresh folder and list the
     destinations with the row counts read back from them."""
@@ -425,9 +497,6 @@ def full_rebuild_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SEASON_FIRST_DAY = dt.date(2025, 10, 8)
-
-
 def season_replay_table(spark: SparkSession, root: str) -> DataFrame:
     from puckline.plans import refresh
 

@@ -63,10 +63,9 @@ def recent_games(skater_games: DataFrame, recent_profile: DataFrame, cfg: RunCon
     )
 
 
-def shots_in_recent_games(shots: DataFrame, recent: DataFrame) -> DataFrame:
-    """Shot rows of the games in anyone's recent games. The game list is a
-    few days of games, so it is broadcast when its estimated size allows."""
-    return shots.join(recent.select("game_id").distinct(), "game_id", "left_semi")
+def shots_in_recent_games(rows: DataFrame, recent: DataFrame) -> DataFrame:
+    """Rows (shots, events or line-ups) of the games in anyone's recent games."""
+    return rows.join(recent.select("game_id").distinct(), "game_id", "left_semi")
 
 
 def recent_skater_xg(recent: DataFrame, sgx: DataFrame, recent_profile: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def five_on_five_share(
         ids = F.array_distinct(F.filter(F.array(*[F.col(c) for c in slots[:5]]), lambda x: x.isNotNull()))
         return F.transform(ids, lambda x: F.struct(x.alias("skater_id"), F.lit(venue).alias("home_away")))
 
-    credits = shots_in_recent_games(shots, recent).where(is_five_on_five()).select(
+    credits = shots.where(is_five_on_five()).select(
         "game_id", "event_team_home", "xg_adj",
         F.inline(F.concat(side(HOME_SLOTS, "H"), side(AWAY_SLOTS, "R"))),
     )

@@ -1,10 +1,10 @@
 """Keeping the season stores current: daily refreshes, full rebuilds and a
 replay of the season's daily runs.
 
-A daily run reloads every game dated in the eight days before the run date.
-Deletion follows that work list, not the new rows: a listed game without a
-new delivery leaves the store. Both stores (play-by-play and line-ups)
-follow the same rule.
+A daily run reloads every game dated in the eight days before the run date
+in full, on whatever day its newest delivery landed. Deletion follows that
+work list, not the new rows: a listed game without any delivery leaves the
+store. Both stores (play-by-play and line-ups) follow the same rule.
 """
 
 from __future__ import annotations
@@ -53,6 +53,21 @@ def refresh_stores(
     replace_games(spark, f"{store_root}/lineups", LINEUP_STORE, lineups, worklist, _staging(store_root, "lineups"))
 
 
+def reload_listed_games(
+    spark: SparkSession,
+    store_root: str,
+    pbp_events: DataFrame,
+    lineups: DataFrame,
+    worklist: DataFrame,
+    as_of: dt.date,
+) -> None:
+    """One daily run's refresh: every work-list game is loaded again from all
+    its deliveries landed by the end of ``as_of``."""
+    landed = F.col("loaded_at") < _midnight(as_of + dt.timedelta(days=1))
+    fresh = game_batch(pbp_events.where(landed), lineups.where(landed), worklist)
+    refresh_stores(spark, store_root, *fresh, worklist)
+
+
 def replace_games_run(
     spark: SparkSession,
     store_root: str,
@@ -113,12 +128,6 @@ def full_rebuild(
     return PBP_STORE.read(spark, f"{store_root}/pbp")
 
 
-def land_by_day(df: DataFrame, path: str) -> None:
-    """Stage deliveries partitioned by the day they landed, so each daily run
-    reads only its own day's files."""
-    df.withColumn("load_day", F.to_date("loaded_at")).write.mode("overwrite").partitionBy("load_day").parquet(path)
-
-
 def replay_daily_runs(
     spark: SparkSession,
     store_root: str,
@@ -130,26 +139,13 @@ def replay_daily_runs(
     days: int = 8,
 ) -> DataFrame:
     """Run the daily refresh for every day from ``first_day`` to ``as_of``
-    against the stored tables, each run's new rows being the deliveries that
-    landed that day, and return the play-by-play store after the last run.
-
-    This exercises the incremental path run by run: each run reads one
-    landing partition and rewrites only the partitions it touches.
+    against the stored tables and return the play-by-play store after the
+    last run. Each run rewrites only the partitions it touches.
     """
-    landing = f"{store_root}/_landing"
-    land_by_day(pbp_events.select(*PBP_COLUMNS), f"{landing}/pbp")
-    land_by_day(lineups.select(*LINEUP_COLUMNS), f"{landing}/lineups")
-    pbp_days = spark.read.parquet(f"{landing}/pbp")
-    lineup_days = spark.read.parquet(f"{landing}/lineups")
     day = first_day
     while day <= as_of:
-        refresh_stores(
-            spark,
-            store_root,
-            pbp_days.where(F.col("load_day") == F.lit(day)).drop("load_day"),
-            lineup_days.where(F.col("load_day") == F.lit(day)).drop("load_day"),
-            refresh_worklist(game_schedule, day, days),
-        )
+        worklist = refresh_worklist(game_schedule, day, days)
+        reload_listed_games(spark, store_root, pbp_events, lineups, worklist, day)
         day += dt.timedelta(days=1)
     return PBP_STORE.read(spark, f"{store_root}/pbp")
 
@@ -172,11 +168,9 @@ def last_refresh_day(
 def replayed(rows: DataFrame, last_runs: DataFrame) -> DataFrame:
     """The rows a game holds after the replay: every run that lists a game
     replaces all its rows, so only its last listing run decides them, with
-    the newest delivery that landed on that day (none leaves it absent)."""
-    start = F.col("last_run").cast("timestamp_ntz")
-    landed = rows.join(last_runs, ["league", "game_id"], "inner").where(
-        (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
-    )
+    the newest delivery landed by the end of that day (none leaves it absent)."""
+    day_end = F.date_add("last_run", 1).cast("timestamp_ntz")
+    landed = rows.join(last_runs, ["league", "game_id"], "inner").where(F.col("loaded_at") < day_end)
     return latest_delivery(landed.drop("last_run"))
 
 
@@ -242,7 +236,7 @@ WITH games AS (
 # The replay in closed form: a game's rows after the last run are decided by
 # the last day it was on a work list, which is d + 8 for its latest listed
 # date d (capped at the run date); on that day its rows became the newest
-# delivery landed that day, or nothing.
+# delivery landed by then, or nothing.
 SEASON_REPLAY_SQL = f"""
 WITH last_day AS (
   SELECT league, game_id, max(least(date + 8, DATE '{_AS_OF}')) AS d
@@ -252,7 +246,7 @@ WITH last_day AS (
 ),
 landed AS (
   SELECT p.* FROM pbp_events p JOIN last_day l ON l.league = p.league AND l.game_id = p.game_id
-  WHERE p.loaded_at >= l.d::TIMESTAMP AND p.loaded_at < l.d::TIMESTAMP + INTERVAL 1 DAY
+  WHERE p.loaded_at < l.d::TIMESTAMP + INTERVAL 1 DAY
 )
 {_latest_sql("SELECT * FROM landed")}
 """

@@ -26,18 +26,21 @@ def keyed_events(store: DataFrame) -> DataFrame:
 
 def event_key(store: DataFrame) -> DataFrame:
     """A key unique within the store for each row, repeated rows included."""
-    return keyed_events(store).select("key_game", "key_seq", "event_id", "game_time_s")
+    return keyed_events(store.select("game_id", "event_id", "game_time_s")).select(
+        "key_game", "key_seq", "event_id", "game_time_s"
+    )
 
 
-def attach_scores(store: DataFrame, scores: DataFrame) -> DataFrame:
-    """Store rows whose event has a positive goal probability, with ``xg``.
+def attach_scores(store: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
+    """Store rows whose event has a positive goal probability, with ``xg`` and
+    any ``extra`` columns of the store.
 
     NULL, NaN, zero and missing scores drop the event; the filter on ``xg`` is
     pushed into the score scan before the join.
     """
     positive = scores.where((F.col("xg") > 0) & ~F.isnan("xg")).select("game_id", "event_id", "xg")
-    events = store.select(*[c for c in SCORED_COLUMNS if c != "xg"])
-    return events.join(positive, ["game_id", "event_id"], "inner").select(*SCORED_COLUMNS)
+    events = store.select(*[c for c in SCORED_COLUMNS if c != "xg"], *extra)
+    return events.join(positive, ["game_id", "event_id"], "inner").select(*SCORED_COLUMNS, *extra)
 
 
 def shooter_multiplier(scored: DataFrame, multipliers: DataFrame) -> DataFrame:

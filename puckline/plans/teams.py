@@ -20,11 +20,12 @@ from puckline.plans.shots import SHOT_FACTS_CTE
 TEAM_COLUMNS = ["league", "team", "xg_for", "xg_against", "xg_share"]
 
 
-def games_xg(shots: DataFrame) -> DataFrame:
+def games_xg(shots: DataFrame, *keys: str) -> DataFrame:
     """Home and away adjusted xG of every game with a shot row; a side
-    without rows is NULL. Rows with an unknown side count for neither."""
+    without rows is NULL. Rows with an unknown side count for neither.
+    Further ``keys`` keep versions of a game apart."""
     side = F.col("event_team_home")
-    return shots.groupBy("game_id", "league", "date", "home_team", "away_team").agg(
+    return shots.groupBy("game_id", "league", "date", "home_team", "away_team", *keys).agg(
         exact_sum(F.when(side == 1, F.col("xg_adj"))).alias("home_xg"),
         exact_sum(F.when(side == 0, F.col("xg_adj"))).alias("away_xg"),
     )
@@ -93,9 +94,14 @@ def last_team_games(rows: DataFrame, n: int) -> DataFrame:
 
 def team_recent_xg(shots: DataFrame, n: int = 5) -> DataFrame:
     """Recent xG for, against and share over each team's ``n`` highest-numbered
-    games with a scored shot. A game without home shots still takes a place.
-    An unknown venue total counts as 0 as a whole."""
-    rows = last_team_games(team_games(games_xg(shots)), n)
+    games with a scored shot."""
+    return team_recent_from_games(games_xg(shots), n)
+
+
+def team_recent_from_games(games: DataFrame, n: int = 5) -> DataFrame:
+    """``team_recent_xg`` from ``games_xg`` rows. A game without home shots
+    still takes a place. An unknown venue total counts as 0 as a whole."""
+    rows = last_team_games(team_games(games), n)
     t = _venue_totals(rows).fillna(0.0, subset=["home_for", "home_against", "away_for", "away_against"])
     t = t.select(
         "league", "team",
