@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from puckline.config import RunConfig
 from puckline.plans import attribution, directory, profiles, recent, schedule, season, shots, store, teams
@@ -400,12 +401,18 @@ def report_publish_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_run_table(spark: SparkSession, root: str) -> DataFrame:
-    """The whole daily run over the stored input tables; returns its run log,
-    or the failures that stopped it before any write."""
-    from puckline.plans.daily import daily_run
-    from puckline.sources.tables import INPUT_TABLES, read_tables
+    """The whole daily run from the landed responses; returns both published
+    skater reports. A source without a usable response stops it before any write."""
+    from puckline.plans.daily import daily_run, published_skaters
+    from puckline.sources.tables import read_tables
 
-    return daily_run(spark, read_tables(spark, root, INPUT_TABLES), work_dir(spark, "daily-run"), DEFAULT)
+    tables = read_tables(spark, root, ("pbp_events", "lineups", "shot_scores", "shooter_multipliers"))
+    tables["landed_attempts"] = read_table(spark, root, "run_attempts")
+    out = work_dir(spark, "daily-run")
+    failed = daily_run(spark, tables, out, DEFAULT, from_landed=True).where("status = 'failed'").limit(20).collect()
+    if failed:
+        raise RuntimeError("the run stopped: " + "; ".join(f"{r.name}: {r.detail}" for r in failed))
+    return published_skaters(spark, out, DEFAULT)
 
 
 # Schedule
@@ -556,3 +563,19 @@ def score_probability_table(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "goal-model")
     scoring.fit_goal_model(features).save(path)
     return scoring.score_probability(features, PipelineModel.load(path))
+
+
+MODEL_TEST_START = dt.date(2025, 12, 15)
+
+
+def xg_model_fit_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the goal model on the earlier games, store it with its feature step,
+    load it back and score the shots of all later games."""
+    from pyspark.ml import PipelineModel
+
+    from puckline.plans import scoring
+
+    attempts = scoring.shot_attempts(Inputs(spark, root).season_store)
+    path = work_dir(spark, "shot-model")
+    scoring.fit_shot_model(attempts.where(F.col("date") < F.lit(MODEL_TEST_START))).save(path)
+    return scoring.score_shots(attempts.where(F.col("date") >= F.lit(MODEL_TEST_START)), PipelineModel.load(path))

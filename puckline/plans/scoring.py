@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,3 +98,48 @@ def score_with_function(
     predict = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=batch_size)
     cols = [F.col(c).cast("double") for c in input_cols]
     return features.select(*KEY_COLUMNS, "game_id", "event_id", predict(*cols).alias("xg"))
+
+
+# Features of any shot attempt, known before its outcome. Missing places have a
+# flag of their own, so every attempt can be scored.
+SHOT_FEATURES_SQL = f"""
+SELECT *, sqrt(dx * dx + dy * dy) AS distance, ln(1 + sqrt(dx * dx + dy * dy)) AS log_distance,
+       degrees(atan2(dy, dx)) AS angle
+FROM (
+  SELECT *, IF(x_coord IS NULL OR y_coord IS NULL, 0D, {GOAL_LINE_X}D - abs(x_coord)) AS dx,
+         IF(x_coord IS NULL OR y_coord IS NULL, 0D, abs(y_coord)) AS dy,
+         IF(x_coord IS NULL OR y_coord IS NULL, 1D, 0D) AS no_place,
+         CAST(period AS DOUBLE) AS period_number,
+         CAST(coalesce(event_team_home, 0) AS DOUBLE) AS is_home,
+         coalesce(shot_type, 'unknown') AS shot_kind
+  FROM __THIS__
+)
+"""
+SHOT_INPUTS = ["game_id", "event_id", "x_coord", "y_coord", "period", "event_team_home", "shot_type"]
+
+
+def shot_attempts(store: DataFrame) -> DataFrame:
+    """Each stored shot attempt once, with its date and whether it was a goal."""
+    goal = (F.col("event_type") == "GOAL").cast("double").alias("is_goal")
+    return store.where(F.col("event_type").isin(*ATTEMPT_TYPES)).select(*SHOT_INPUTS, "date", goal).dropDuplicates(["game_id", "event_id"])
+
+
+def fit_shot_model(attempts: DataFrame) -> PipelineModel:
+    """A goal model for every shot attempt. Its feature step is the first stage
+    of the pipeline, so both are saved and loaded together."""
+    numbers = ["distance", "log_distance", "angle", "no_place", "period_number", "is_home"]
+    return Pipeline(stages=[
+        SQLTransformer(statement=SHOT_FEATURES_SQL),
+        StringIndexer(inputCol="shot_kind", outputCol="shot_kind_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="shot_kind_index", outputCol="shot_kind_vector", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numbers, "shot_kind_vector"], outputCol="features"),
+        LogisticRegression(labelCol="is_goal", maxIter=50, regParam=0.001),
+    ]).fit(attempts)
+
+
+def score_shots(attempts: DataFrame, model: PipelineModel) -> DataFrame:
+    """The probability of a goal, strictly between 0 and 1, of each attempt."""
+    xg = vector_to_array("probability").getItem(1)
+    return model.transform(attempts.select(*SHOT_INPUTS)).select(
+        "game_id", "event_id", F.greatest(F.least(xg, F.lit(1 - 1e-9)), F.lit(1e-9)).alias("xg")
+    )
