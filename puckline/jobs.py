@@ -172,7 +172,7 @@ class Inputs:
 
 
 def season_store_table(spark: SparkSession, root: str) -> DataFrame:
-    """The play-by-play store, written partitioned by league and game date and read back."""
+    """The play-by-play store, written partitioned by game date and game bucket and read back."""
     from puckline.sources.stores import PBP_STORE, write_store
 
     path = work_dir(spark, "pbp-store")

@@ -7,7 +7,8 @@ kept whole. Stored rows carry the id of the batch that wrote them, so a
 batch replayed after a failure first drops its own earlier rows and the
 result is the same as running it once. The stream's checkpoint records
 which input files were consumed, so a stopped query restarts where it left
-off without losing or repeating deliveries.
+off without losing or repeating deliveries. A batch is read once: it is kept
+until its handler is done.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ def merge_batch(
     incoming = batch.select(*cols).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     if attach_dates is not None:
         incoming = attach_dates(incoming)
+    incoming = layout.with_partitions(incoming)
     games = incoming.select("league", "game_id").distinct()
     stored = read_games(spark, store_path, layout, games).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
     candidates = stored.unionByName(incoming.select(*stored.columns))
@@ -71,16 +73,25 @@ def merge_batch(
     return games
 
 
-def stream_source(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ddl)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+FILES_PER_BATCH = 256
+"""Delivery files in one micro-batch, so that a long backlog is worked off in bounded steps."""
+
+
+def stream_source(spark: SparkSession, path: str, ddl: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    return spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def run_to_completion(df: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now, batch by batch, and stop."""
-    query = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            handler(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    query = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     query.awaitTermination()
@@ -91,7 +102,7 @@ LINEUP_INPUT_DDL = LINEUP_DDL.replace(", date DATE", "")
 
 
 def store_upsert_stream(
-    spark: SparkSession, source_path: str, root: str, max_files: int | None = None
+    spark: SparkSession, source_path: str, root: str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain the play-by-play store under ``root`` from the deliveries in
     ``source_path`` read as a stream; returns the store after the stream has
@@ -126,7 +137,7 @@ def streaming_game_xg(
     scores: DataFrame,
     multipliers: DataFrame,
     root: str,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-game home and away adjusted xG kept current while play-by-play and
     line-up deliveries arrive as streams. After each micro-batch the games it
