@@ -26,11 +26,12 @@ from puckline.llm import bytetext as bt
 from puckline.llm.components import components
 from puckline.sources.tables import materialize, read_table, work_dir
 
-SAMPLE, RAREST = 64, 48
+SAMPLE, PASSED = 64, 12
 """Of longer sets, the n-grams with the 64 smallest hashes are looked at, and
-the 48 rarest of these must hold a common one. For two sets that are alike in
-three quarters or more, 48 of 64 would have to be among the differing quarter:
-less likely than two 64-bit hashes being equal by chance."""
+all but the 12 most common of these must hold one of the other set. Of the 64
+smallest hashes of two sets together, three quarters are expected in both if
+the sets are alike. Only if 12 or fewer were would the two not meet: with a
+chance under 1e-20, less than that of two 64-bit hashes being equal."""
 COMMON = 20
 """Documents that share an n-gram, beyond which all n-grams of their sets are ranked."""
 BLOCK = 2_000
@@ -245,7 +246,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kinds = materialize(known.groupBy("whole", "n").agg(F.min("doc").alias("first")), f"{folder}/kinds")
     one = known.join(kinds, ["whole", "n"]).filter("doc = first").select("doc", "mark", "n", "grams")
     exact = F.floor(F.col("n") * (100 - percent) / 100) + 1
-    sizes = one.select("doc", F.size("grams").alias("looked"), F.when(F.col("n") > SAMPLE, F.lit(RAREST)).otherwise(exact).alias("prefix"))
+    # a set that can be alike to a longer one must allow for what is not looked at there
+    meets_longer = F.col("n") * 100 > SAMPLE * percent
+    looked = F.size("grams")
+    sizes = one.select("doc", looked.alias("looked"), F.when(meets_longer, looked - PASSED).otherwise(exact).alias("prefix"))
     first = materialize(_rarest(one.select("doc", F.explode("grams").alias("gram")), sizes, f"{folder}/shared"), f"{folder}/first")
     met = one.select("doc", "mark").join(first.select("doc").distinct(), "doc")
     sets = materialize(base.join(met, ["doc", "mark"]).mapInArrow(_sets(length), "doc long, grams binary"), f"{folder}/sets")

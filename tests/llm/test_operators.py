@@ -129,6 +129,18 @@ def test_similar_documents_share_a_component(docs, nothing):
     assert link_similar(nothing).count() == 0
 
 
+def test_similar_documents_of_unequal_length_are_linked(spark):
+    # each pair is a text and the same text with a tail, alike in just over three quarters
+    pairs = [(n, -(-n * 4 // 3) - (n * 4 % 3 > 0)) for n in range(30, 130, 3) for _ in range(6)]
+    rows, expected = [], {}
+    for k, (short, long) in enumerate(pairs):
+        text = [f"p{k}w{i}" for i in range(long + 4)]
+        rows += [(2 * k, " ".join(text[: short + 4])), (2 * k + 1, " ".join(text))]
+        expected |= {2 * k: 2 * k, 2 * k + 1: 2 * k}
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc: r.component for r in got} == expected
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(3_000)]
     pairs = [(" ".join(words[:2000]), " ".join(words[k : 2000 + k])) for k in (0, 500, 1000)] + [("", None), ("one", "two"), ("a b", "")]
