@@ -199,13 +199,20 @@ def _crowd_links(stars: DataFrame, sets: DataFrame, percent: int, folder: str) -
     """Links across the components inside each star.
 
     ``stars`` has ``a``, the star's centre, ``doc`` and ``component``. A star
-    is cut to blocks in order of components, and each two blocks meet in one
-    task, unless all of their documents are in one component already.
+    is cut to blocks by hashes, so no task holds a whole star. Components too
+    large for a block have blocks of their own, the others share some. Each two
+    blocks meet in one task, unless all of their documents are in one component
+    already.
     """
     ends = (F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = stars.groupBy("a").agg(*ends).filter("low < high").select("a")
-    number = F.row_number().over(Window.partitionBy("a").orderBy("component", "doc")) - 1
-    dealt = materialize(stars.join(mixed, "a").withColumn("block", (number / CROWD).cast("int")), f"{folder}/crowds")
+    parts = materialize(stars.join(mixed, "a").groupBy("a", "component").agg(F.count("*").alias("docs")), f"{folder}/crowd-parts")
+    shared = parts.filter(F.col("docs") <= CROWD).groupBy("a").agg(F.sum("docs").alias("others"))
+    own = F.xxhash64("component", F.pmod(F.xxhash64("doc"), F.ceil(F.col("docs") / CROWD)))
+    common = F.pmod(F.xxhash64("component"), F.ceil(F.col("others") / CROWD))
+    block = F.when(F.col("docs") > CROWD, own).otherwise(common)
+    dealt = stars.join(parts, ["a", "component"]).join(shared, "a", "left").select("a", "doc", "component", block.alias("block"))
+    dealt = materialize(dealt, f"{folder}/crowds")
     blocks = dealt.groupBy("a", "block").agg(*ends)
     x, y = blocks.alias("x"), blocks.alias("y")
     differ = F.least("x.low", "y.low") < F.greatest("x.high", "y.high")

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from puckline.llm import chat_format, columns, hidden_markov, packing, suffix_dedup, warc
+from puckline.llm import chat_format, columns, hidden_markov, jaccard_join, packing, suffix_dedup, warc
 from puckline.llm.decontamination import find_contamination
 from puckline.llm.fingerprint import fingerprint, likeness
 from puckline.llm.jaccard_join import link_similar
@@ -113,7 +113,9 @@ def test_contamination_finds_every_window(spark, docs, nothing):
     assert find_contamination(docs, benchmark.limit(0)).filter("size(hit_words) > 0").count() == 0
 
 
-def test_similar_documents_share_a_component(docs, nothing):
+@pytest.mark.parametrize("crowd", [300, 1])
+def test_similar_documents_share_a_component(docs, nothing, crowd, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     sets = {}
     for i, t in TEXTS:
         w = split((t or "").lower())
@@ -141,6 +143,15 @@ def test_similar_documents_of_unequal_length_are_linked(spark):
     assert {r.doc: r.component for r in got} == expected
 
 
+@pytest.mark.parametrize("crowd", [300, 2])
+def test_groups_around_a_shared_passage_stay_apart(spark, crowd, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+    passage = " ".join(f"s{i}" for i in range(30))
+    rows = [(10 * g + k, f"{passage} " + " ".join(f"g{g}w{i}" for i in range(60)) + f" end{k}") for g in range(8) for k in range(1 + g)]
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc: r.component for r in got} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(3_000)]
     pairs = [(" ".join(words[:2000]), " ".join(words[k : 2000 + k])) for k in (0, 500, 1000)] + [("", None), ("one", "two"), ("a b", "")]
