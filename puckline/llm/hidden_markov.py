@@ -26,10 +26,8 @@ OWN_SYMBOLS = 20_000
 AT_HAND = 200_000
 """Most frequent words whose counts every task holds; counts of others are joined."""
 ENDINGS = 1 << 11
-FIRST_ROUNDS, FIRST_SHARE = 6, 16
-"""Rounds over a sixteenth of the texts that only find a starting point."""
-ROUNDS = 2
-"""Rounds over all training texts."""
+ROUNDS = 4
+"""Each is over all training texts."""
 SPAN = 256
 """Words that training looks at together; scoring has no such bound."""
 END = np.uint64(ENDINGS)
@@ -251,9 +249,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     emit = common[:, None] * random.uniform(0.5, 1.5, (len(common), STATES))
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)), emit / emit.sum(0))
     learned = texts.filter("not held_out")
-    some = F.pmod(F.xxhash64("doc", "mark"), F.lit(FIRST_SHARE)) == 0
-    for number in range(FIRST_ROUNDS + ROUNDS):
-        model = _round(model, (learned.filter(some) if number < FIRST_ROUNDS else learned).select("symbols"), common)
+    for _ in range(ROUNDS):
+        model = _round(model, learned.select("symbols"), common)
     # rows that repeat id and text are one here and get the same sums
     rest = texts.select("doc", "mark", F.explode("rest").alias("code")).groupBy("doc", "mark", "code").count()
     copies = texts.groupBy("doc", "mark").agg(F.count("*").alias("copies"))

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -233,6 +234,18 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, docs, nothing):
     assert hidden_markov.score_texts(nothing).count() == 0
 
 
+def test_every_round_learns_from_all_texts(spark, monkeypatch):
+    learned, one_round = [], hidden_markov._round
+
+    def counted(model, texts, *rest):
+        learned.append(texts.count())
+        return one_round(model, texts, *rest)
+
+    monkeypatch.setattr(hidden_markov, "_round", counted)
+    hidden_markov.score_texts(spark.createDataFrame([(i, f"w{i % 7} w{i % 5}") for i in range(60)], "doc_id long, text string"))
+    assert len(learned) > 1 and set(learned) == {sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(60))}
+
+
 def test_toxicity_learns_a_lexicon(spark, docs, nothing):
     # made-up insults, one of them disguised
     clean = [(f"plain words number {i} here", 0) for i in range(200)]
