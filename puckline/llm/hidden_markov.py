@@ -1,10 +1,11 @@
 """Score texts with a hidden Markov language model.
 
-Frequent words are symbols of their own; the others share symbols by their
-endings, and within a symbol a word's chance follows its count. Baum-Welch
-rounds run on every partition and only their summed expected counts reach the
-driver, as many numbers as there are symbols and states. The likelihood of a
-text is exact: a scaled forward recursion over all of its words.
+Every word has its own chance in each latent state. Baum-Welch rounds run on
+blocks of texts and sum the expected counts of each word and state in a Spark
+table. The most frequent words of it are held by every task; those of the
+others are joined to the blocks that have them, so the vocabulary may grow with
+the corpus. The likelihood of a text is exact: a scaled forward recursion over
+all of its words.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,19 @@ from puckline.llm import bytetext as bt
 from puckline.sources.tables import materialize, read_table, work_dir
 
 STATES = 8
-OWN_SYMBOLS = 20_000
-"""Most frequent words that are symbols of their own."""
 AT_HAND = 200_000
 """Most frequent words whose counts every task holds; counts of others are joined."""
 ENDINGS = 1 << 11
+"""Words that end alike lend each other one count, dealt to the states as theirs are."""
 ROUNDS = 4
 """Each is over all training texts."""
 SPAN = 256
 """Words that training looks at together; scoring has no such bound."""
+STEPS = 1 << 12
+"""Expected counts are summed in whole steps of one part in so many, so that their order does not matter."""
 END = np.uint64(ENDINGS)
+SUMS = [f"s{s}" for s in range(STATES)]
+BLOCK = "held_out boolean, docs array<long>, lengths array<int>, held array<int>, rest array<long>, symbols binary"
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,41 +54,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(bt.signed(codes)), pa.array(counts)], ["code", "count"])
 
 
-@dataclass
-class Words:
-    """Frequent words in order of their codes: counts, and symbols from 0, or -1 for those that share one."""
+def _pack(symbols: np.ndarray) -> bytes:
+    """Symbols with their low bytes first, then the next ones: these compress well apart."""
+    return pa.compress(symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
-    codes: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    own: int
 
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    raw = pa.decompress(packed, 4 * count, "zstd")
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].astype(np.int64)
+
+
+def _as_blocks(codes: np.ndarray):
+    """Blocks of texts, each with its own list of words: places in ``codes`` for those there, then the codes of the rest."""
+    order = np.argsort(codes)
+    ranked = codes[order]
 
-def _as_symbols(known: Words):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in bt.text_blocks(batch):
-                codes, at = _codes(bt.LOWER[data], offsets)
-                place = np.minimum(np.searchsorted(known.codes, codes), max(len(known.codes) - 1, 0))
-                held = known.codes[place] == codes if len(known.codes) else np.zeros(len(codes), bool)
-                symbol = np.where(held, known.symbols[place], -1) if len(known.codes) else np.full(len(codes), -1)
-                shared = symbol < 0
-                symbol = np.where(shared, known.own + (codes & np.uint64(ENDINGS - 1)).astype(np.int64), symbol)
-                logs = np.where(held, np.log10((known.counts[place] if len(known.codes) else 0) + 1.0), 0.0)
-                total = lambda x: np.add.reduceat(x, at[:-1])
-                rest = np.concatenate([[0], np.cumsum(~held)])[at].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(rows.column(c) for c in ("doc", "mark", "held_out")),
-                        pa.array(np.diff(at)),
-                        pa.array(total(held.astype(np.int64))),
-                        pa.array(total(logs)),
-                        pa.array(total(np.where(shared, logs, 0.0))),
-                        bt.as_strings(symbol.astype("<u2").view(np.uint8), at * 2, pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(rest), pa.array(bt.signed(codes[~held]))),
-                    ],
-                    ["doc", "mark", "held_out", "n_tokens", "n_held", "held_log", "shared_log", "symbols", "rest"],
-                )
+        for whole in batches:
+            for apart in (False, True):
+                for rows, data, offsets in bt.text_blocks(whole.filter(pc.equal(whole.column("held_out"), apart))):
+                    found, at = _codes(bt.LOWER[data], offsets)
+                    words, symbols = np.unique(found, return_inverse=True)
+                    place = np.full(len(words), len(codes))
+                    if len(codes):
+                        near = np.minimum(np.searchsorted(ranked, words), len(codes) - 1)
+                        place = np.where(ranked[near] == words, order[near], place)
+                    by_place = np.argsort(place, kind="stable")
+                    number = np.empty(len(words), np.int64)
+                    number[by_place] = np.arange(len(words))
+                    n = int((place < len(codes)).sum())
+                    columns = [[apart], [rows.column("doc")], [np.diff(at)], [place[by_place[:n]]], [bt.signed(words[by_place[n:]])], [_pack(number[symbols])]]
+                    kinds = [pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["held_out", "docs", "lengths", "held", "rest", "symbols"])
 
     return run
 
@@ -131,39 +133,107 @@ def expected_counts(model: Model, spans: np.ndarray, first: np.ndarray, lengths:
     return gamma[0][first].sum(0), moves * model.move, emitted
 
 
-def _expect(model: Model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = len(model.start)
-        start, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                texts = [np.frombuffer(x, "<u2") for x in batch.column("symbols").slice(at, 500).to_pylist()]
-                spans = sorted(((x[i : i + SPAN], i == 0) for x in texts for i in range(0, len(x), SPAN)), key=lambda s: -len(s[0]))
-                for low in range(0, len(spans), 2_000):
-                    part = spans[low : low + 2_000]
-                    lengths = np.array([len(s) for s, _ in part])
-                    padded = np.zeros((len(part), lengths[0]), np.int64)
-                    padded[np.arange(lengths[0]) < lengths[:, None]] = np.concatenate([s for s, _ in part])
-                    for total, more in zip((start, moves, emitted), expected_counts(model, padded, np.array([f for _, f in part]), lengths)):
-                        total += more
-        rows = np.concatenate([start[None], moves, emitted])
-        seen = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *(pa.array(rows[seen, s]) for s in range(states))], ["row", *(f"s{s}" for s in range(states))])
+@dataclass
+class Learned:
+    """What all tasks know of the model."""
+
+    start: np.ndarray
+    move: np.ndarray
+    seen: np.ndarray
+    """How often training has each word at hand."""
+    counts: np.ndarray
+    """Expected counts of the words at hand by state."""
+    endings: np.ndarray
+    lent: np.ndarray
+    """By ending and state, the one count that each word gets besides its own."""
+    total: np.ndarray
+    """All counts of each state."""
+
+    def of_block(self, block: dict, found: pa.Table) -> tuple[Model, np.ndarray]:
+        """The model over a block's own words, and how often training has these. ``found`` has the joined counts."""
+        held, rest = np.array(block["held"], np.int64), np.array(block["rest"], np.int64).view(np.uint64)
+        seen, counts = np.zeros(len(held) + len(rest), np.int64), np.zeros((len(held) + len(rest), STATES))
+        seen[: len(held)], counts[: len(held)] = self.seen[held], self.counts[held]
+        if len(found):
+            at = len(held) + np.searchsorted(rest, found.column("code").to_numpy().view(np.uint64))
+            seen[at] = found.column("seen").to_numpy()
+            counts[at] = np.stack([found.column(s).to_numpy() for s in SUMS], 1)
+        ending = np.concatenate([self.endings[held], (rest & np.uint64(ENDINGS - 1)).astype(np.int64)])
+        return Model(self.start, self.move, (counts + self.lent[ending]) / self.total), seen
+
+
+def _first_weights(codes: np.ndarray) -> np.ndarray:
+    """Uneven weights of each word in the states, from bits of its code; training starts from these."""
+    return np.stack([(codes >> np.uint64(16 + 5 * s) & np.uint64(31)) + np.uint64(16) for s in range(STATES)], 1).astype(float)
+
+
+def _learn(start: np.ndarray, moves: np.ndarray, seen: np.ndarray, counts: np.ndarray, endings: np.ndarray, others: np.ndarray, distinct: np.ndarray) -> Learned:
+    """The model from expected counts. ``others`` has those of the words not at hand by ending, ``distinct`` the number of words of each ending."""
+    by_ending = others.copy()
+    np.add.at(by_ending, endings, counts)
+    whole = by_ending.sum(0)
+    lent = (by_ending + (whole + 1) / (whole + 1).sum()) / (by_ending.sum(1, keepdims=True) + 1)
+    # each ending has one unseen word
+    total = whole + ((distinct + 1)[:, None] * lent).sum(0)
+    start, moves = start + 1, moves + 1
+    return Learned(start / start.sum(), moves / moves.sum(1, keepdims=True), seen, counts.astype(np.float32), endings, lent, total)
+
+
+def expected_in_texts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions in texts that stand one after the other in ``symbols``."""
+    states = len(model.start)
+    sums = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
+    begins = np.cumsum(lengths) - lengths
+    spans = sorted(((symbols[i : min(i + SPAN, b + n)], i == b) for b, n in zip(begins, lengths) for i in range(b, b + n, SPAN)), key=lambda s: -len(s[0]))
+    for low in range(0, len(spans), 2_000):
+        part = spans[low : low + 2_000]
+        sizes = np.array([len(s) for s, _ in part])
+        padded = np.zeros((len(part), sizes[0]), np.int64)
+        padded[np.arange(sizes[0]) < sizes[:, None]] = np.concatenate([s for s, _ in part])
+        for total, more in zip(sums, expected_counts(model, padded, np.array([f for _, f in part]), sizes)):
+            total += more
+    return sums
+
+
+def _expect(learned: Learned):
+    at_hand = len(learned.seen)
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        out = []
+        for block in texts.to_pylist():
+            model, _ = learned.of_block(block, found)
+            lengths = np.array(block["lengths"])
+            symbols = _unpack(block["symbols"], int(lengths.sum()))
+            start, moves, emitted = expected_in_texts(model, symbols, lengths)
+            held, rest = np.array(block["held"], np.int64), np.array(block["rest"], np.int64)
+            rows = np.round(np.concatenate([emitted, start[None], moves]) * STEPS) / STEPS
+            place = np.concatenate([held, np.full(len(rest), -1), at_hand + ENDINGS + np.arange(1 + STATES)])
+            code = np.concatenate([np.zeros(len(held), np.int64), rest, np.zeros(1 + STATES, np.int64)])
+            seen = np.append(np.bincount(symbols, minlength=len(emitted)), np.zeros(1 + STATES, np.int64))
+            out.append(pa.table([place.astype(np.int32), code, seen, *rows.T.copy()], ["place", "code", "seen", *SUMS]))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], k) for k in (pa.int32(), pa.int64(), pa.int64(), *[pa.float64()] * STATES)], ["place", "code", "seen", *SUMS])
 
     return run
 
 
-def _round(model: Model, texts: DataFrame, common: np.ndarray) -> Model:
-    """The model after one Baum-Welch round. ``common`` has each symbol's share of all words; a little of it keeps every chance above 0."""
-    states = len(model.start)
-    columns = [f"s{s}" for s in range(states)]
-    found = texts.mapInArrow(_expect(model), "row int, " + ", ".join(f"{c} double" for c in columns)).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
-    rows = np.zeros((1 + states + len(common), states))
-    for row in found.collect():
-        rows[row[0]] = row[1:]
-    start, moves, emitted = rows[0] + 1, rows[1 : 1 + states] + 1, rows[1 + states :]
-    emitted = emitted + 100 * common[:, None]
-    return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emitted / emitted.sum(0))
+def _with_counts(texts: DataFrame, others: DataFrame, run, schema: str) -> DataFrame:
+    """``run`` on each block and the counts of its words that tasks do not hold."""
+    found = texts.select(F.col("block").alias("of"), F.explode("rest").alias("code")).join(others, "code")
+    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(run, schema)
+
+
+def _round(learned: Learned, texts: DataFrame, others: DataFrame, distinct: np.ndarray, path: str) -> tuple[Learned, DataFrame]:
+    """The model after one Baum-Welch round, and its counts of the words not at hand."""
+    at_hand = len(learned.seen)
+    sums = [F.sum(s).alias(s) for s in SUMS]
+    found = _with_counts(texts, others, _expect(learned), "place int, code long, seen long, " + ", ".join(f"{s} double" for s in SUMS))
+    table = materialize(found.groupBy("place", "code").agg(F.sum("seen").alias("seen"), *sums), path)
+    ending = F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
+    few = table.groupBy(F.when(F.col("place") < 0, ending + at_hand).otherwise(F.col("place")).alias("row")).agg(*sums).toPandas()
+    rows = np.zeros((at_hand + ENDINGS + 1 + STATES, STATES))
+    rows[few["row"].to_numpy(np.int64)] = few[SUMS].to_numpy(float)
+    counts, by_ending, (start, *moves) = np.split(rows, [at_hand, at_hand + ENDINGS])
+    return _learn(start, np.array(moves), learned.seen, counts, learned.endings, by_ending, distinct), table.filter("place < 0").drop("place")
 
 
 def log_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -185,16 +255,19 @@ def log_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _score(model: Model, own: int, masses: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        price = np.concatenate([np.zeros(own), np.log10(masses)])
-        for batch in batches:
-            for at in range(0, len(batch), 4_000):
-                rows = batch.slice(at, 4_000)
-                texts = [np.frombuffer(x, "<u2") for x in rows.column("symbols").to_pylist()]
-                shared = np.array([price[x].sum() for x in texts])
-                keep = [c for c in rows.schema.names if c != "symbols"]
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.array(log_likelihood(model, texts) - shared)], [*keep, "symbol_log"])
+def _score(learned: Learned, train_tokens: int, distinct: int):
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        out = []
+        for block in texts.to_pylist():
+            model, seen = learned.of_block(block, found)
+            lengths = np.array(block["lengths"])
+            symbols, begins = _unpack(block["symbols"], int(lengths.sum())), np.cumsum(lengths) - lengths
+            known = np.add.reduceat((seen > 0)[symbols].astype(np.int64), begins)
+            base = np.add.reduceat(np.log10(seen + 1.0)[symbols], begins) - lengths * np.log10(train_tokens + distinct + 1)
+            score = log_likelihood(model, np.split(symbols, begins[1:]))
+            columns = [pa.array(block["docs"], pa.int64()), pa.array([block["held_out"]] * len(lengths)), lengths, known, np.full(len(lengths), train_tokens), base, score]
+            out.append(pa.table(columns, ["doc", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.concat_tables(out)
 
     return run
 
@@ -216,64 +289,31 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     folder = work_dir(spark, "hidden-markov")
     doc = F.col(id_col).cast("long")
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
-    base = docs.select(doc.alias("doc"), F.hash(text_col).alias("mark"), held_out.alias("held_out"), F.col(text_col).alias("text"))
+    base = docs.select(doc.alias("doc"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     counts = materialize(
-        base.filter("not held_out").select("text").mapInArrow(_count_words, "code long, count long").groupBy("code").agg(F.sum("count").alias("count")), f"{folder}/counts"
+        base.filter("not held_out").select("text").mapInArrow(_count_words, "code long, count long").groupBy("code").agg(F.sum("count").alias("seen")), f"{folder}/counts"
     )
-    total, distinct = (x or 0 for x in counts.agg(F.sum("count"), F.count("*")).first())
-    top = counts.orderBy(F.desc("count"), "code").limit(AT_HAND).toPandas()
-    codes, seen = top["code"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
-    own = min(OWN_SYMBOLS, len(top))
-    symbols = np.where(np.arange(len(top)) < own, np.arange(len(top)), -1)
-    order = np.argsort(codes)
-    known = Words(codes[order], seen[order], symbols[order], own)
-    # what the words of each ending weigh together, with one unseen word
+    top = counts.orderBy(F.desc("seen"), "code").limit(AT_HAND).toPandas()
+    codes, seen = top["code"].to_numpy(np.int64).view(np.uint64), top["seen"].to_numpy(np.int64)
+    endings = (codes & np.uint64(ENDINGS - 1)).astype(np.int64)
+    others = counts.join(F.broadcast(spark.createDataFrame(top[["code"]], "code long")), "code", "left_anti")
+    weights = [F.shiftright("code", 16 + 5 * s).bitwiseAND(F.lit(31)) + 16 for s in range(STATES)]  # as in _first_weights
+    rest = others.select("code", "seen", *((F.col("seen") * w / sum(weights)).alias(s) for s, w in zip(SUMS, weights)))
     ending = F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).cast("int").alias("ending")
-    masses, shares = np.ones(ENDINGS), np.zeros(ENDINGS)
-    for row in counts.groupBy(ending).agg(F.sum(F.col("count") + 1).alias("mass"), F.sum("count").alias("count")).collect():
-        masses[row.ending] += row.mass
-        shares[row.ending] = row["count"]
-    ends = (codes[:own] & np.uint64(ENDINGS - 1)).astype(np.int64)
-    np.subtract.at(masses, ends, seen[:own] + 1)
-    np.subtract.at(shares, ends, seen[:own])
-    texts = materialize(
-        base.mapInArrow(
-            _as_symbols(known),
-            "doc long, mark int, held_out boolean, n_tokens long, n_held long, held_log double, shared_log double, symbols binary, rest array<long>",
-        ),
-        f"{folder}/texts",
-    )
-    common = np.concatenate([seen[:own], shares + 1.0])
-    common /= common.sum()
-    random = np.random.default_rng(7)
-    emit = common[:, None] * random.uniform(0.5, 1.5, (len(common), STATES))
-    model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)), emit / emit.sum(0))
+    distinct, by_ending = np.bincount(endings, minlength=ENDINGS), np.zeros((ENDINGS, STATES))
+    for row in rest.groupBy(ending).agg(F.count("*"), *(F.sum(s) for s in SUMS)).collect():
+        distinct[row[0]] += row[1]
+        by_ending[row[0]] = row[2:]
+    total = counts.agg(F.sum("seen")).first()[0] or 0
+    texts = materialize(base.mapInArrow(_as_blocks(codes), BLOCK).withColumn("block", F.monotonically_increasing_id()), f"{folder}/texts")
+    uneven = _first_weights(codes)
+    stay = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
+    model = _learn(np.zeros(STATES), stay * 1e6, seen, seen[:, None] * uneven / uneven.sum(1, keepdims=True), endings, by_ending, distinct)
     learned = texts.filter("not held_out")
-    for _ in range(ROUNDS):
-        model = _round(model, learned.select("symbols"), common)
-    # rows that repeat id and text are one here and get the same sums
-    rest = texts.select("doc", "mark", F.explode("rest").alias("code")).groupBy("doc", "mark", "code").count()
-    copies = texts.groupBy("doc", "mark").agg(F.count("*").alias("copies"))
-    sums = (
-        rest.join(counts.withColumnRenamed("count", "seen"), "code")
-        .groupBy("doc", "mark")
-        .agg(F.sum("count").alias("more"), F.sum(F.col("count") * F.log10(F.col("seen") + F.lit(1.0))).alias("more_log"))
-        .join(copies, ["doc", "mark"])
-        .select(F.col("doc").alias("d"), F.col("mark").alias("m"), (F.col("more") / F.col("copies")).cast("long").alias("more"), (F.col("more_log") / F.col("copies")).alias("more_log"))
-    )
-    scored = texts.select("doc", "mark", "held_out", "n_tokens", "n_held", "held_log", "shared_log", "symbols").mapInArrow(
-        _score(model, own, masses),
-        "doc long, mark int, held_out boolean, n_tokens long, n_held long, held_log double, shared_log double, symbol_log double",
-    )
-    more_log = F.coalesce("more_log", F.lit(0.0))
-    return scored.join(sums, (scored.doc == sums.d) & (scored.mark == sums.m), "left").select(
-        "doc",
-        "held_out",
-        "n_tokens",
-        (F.col("n_held") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("held_log") + more_log - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("symbol_log") + F.col("shared_log") + more_log).alias("score"),
+    for number in range(ROUNDS):
+        model, rest = _round(model, learned, rest, distinct, f"{folder}/round-{number}")
+    return _with_counts(
+        texts, rest, _score(model, total, int(distinct.sum())), "doc long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

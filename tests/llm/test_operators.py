@@ -238,7 +238,7 @@ def test_every_round_learns_from_all_texts(spark, monkeypatch):
     learned, one_round = [], hidden_markov._round
 
     def counted(model, texts, *rest):
-        learned.append(texts.count())
+        learned.append(texts.selectExpr("explode(docs)").count())
         return one_round(model, texts, *rest)
 
     monkeypatch.setattr(hidden_markov, "_round", counted)
@@ -246,6 +246,21 @@ def test_every_round_learns_from_all_texts(spark, monkeypatch):
     assert len(learned) > 1 and set(learned) == {sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(60))}
 
 
+def test_words_that_tasks_do_not_hold_have_states_of_their_own(spark, monkeypatch):
+    import numpy as np
+
+    random = np.random.default_rng(1)
+    # two made-up languages whose words all end alike
+    texts = [(i, " ".join(random.choice([f"{'ab'[i % 2]}{k}-end" for k in range(50)], 200))) for i in range(300)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    all_held = {r.doc: r.score for r in hidden_markov.score_texts(table).collect()}
+    monkeypatch.setattr(hidden_markov, "AT_HAND", 20)
+    scored = hidden_markov.score_texts(table).collect()
+    assert all(math.isclose(r.score, all_held[r.doc], rel_tol=1e-3) for r in scored)
+    held_out = [r for r in scored if r.held_out]
+    assert sum(r.score - r.base_score for r in held_out) > 20 * len(held_out)
+
+
 def test_toxicity_learns_a_lexicon(spark, docs, nothing):
     # made-up insults, one of them disguised
     clean = [(f"plain words number {i} here", 0) for i in range(200)]
