@@ -29,8 +29,8 @@ ENDINGS = 1 << 11
 """Words that end alike lend each other one count, dealt to the states as theirs are."""
 ROUNDS = 4
 """Each is over all training texts."""
-SPAN = 256
-"""Words that training looks at together; scoring has no such bound."""
+SPAN, CONTEXT = 512, 32
+"""Words that training counts together, and words on either side that it only looks at; scoring has no such bound."""
 STEPS = 1 << 12
 """Expected counts are summed in whole steps of one part in so many, so that their order does not matter."""
 END = np.uint64(ENDINGS)
@@ -100,9 +100,10 @@ class Model:
     """Symbols by states."""
 
 
-def expected_counts(model: Model, spans: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def expected_counts(model: Model, spans: np.ndarray, first: np.ndarray, lengths: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One Baum-Welch expectation over spans of symbols, a row each, longest
-    first. ``first`` marks spans that begin a text."""
+    first. ``first`` marks spans that begin a text, ``inner`` the symbols to
+    count, each with the move to it."""
     n, steps = spans.shape
     states = len(model.start)
     even = np.full(states, 1 / states, np.float32)
@@ -125,9 +126,9 @@ def expected_counts(model: Model, spans: np.ndarray, first: np.ndarray, lengths:
             ahead = beta[:k] * emit[spans[:k, t]]
             back = ahead @ move.T
             scale = (alpha[t - 1, :k] * back).sum(1, keepdims=True)
-            moves += (alpha[t - 1, :k] / scale).T @ ahead
+            moves += (alpha[t - 1, :k] * (inner[:k, t, None] / scale)).T @ ahead
             beta[:k] = back / back.sum(1, keepdims=True)
-    inside = np.arange(steps)[:, None] < lengths
+    inside = inner.T
     symbols = spans.T[inside]
     emitted = np.stack([np.bincount(symbols, gamma[..., s][inside], len(emit)) for s in range(states)], 1)
     return gamma[0][first].sum(0), moves * model.move, emitted
@@ -184,13 +185,17 @@ def expected_in_texts(model: Model, symbols: np.ndarray, lengths: np.ndarray) ->
     states = len(model.start)
     sums = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)
     begins = np.cumsum(lengths) - lengths
-    spans = sorted(((symbols[i : min(i + SPAN, b + n)], i == b) for b, n in zip(begins, lengths) for i in range(b, b + n, SPAN)), key=lambda s: -len(s[0]))
-    for low in range(0, len(spans), 2_000):
-        part = spans[low : low + 2_000]
-        sizes = np.array([len(s) for s, _ in part])
-        padded = np.zeros((len(part), sizes[0]), np.int64)
-        padded[np.arange(sizes[0]) < sizes[:, None]] = np.concatenate([s for s, _ in part])
-        for total, more in zip(sums, expected_counts(model, padded, np.array([f for _, f in part]), sizes)):
+    # the text's begin and end, and the first word to count, of each span
+    cuts = np.array([(b, b + n, i) for b, n in zip(begins, lengths) for i in range(b, b + n, SPAN)])
+    low, high = np.maximum(cuts[:, 0], cuts[:, 2] - CONTEXT), np.minimum(cuts[:, 1], cuts[:, 2] + SPAN + CONTEXT)
+    order = np.argsort(low - high, kind="stable")
+    for at in range(0, len(order), 2_000):
+        part = order[at : at + 2_000]
+        place = low[part, None] + np.arange(high[part[0]] - low[part[0]])
+        counted = cuts[part, 2, None]
+        inner = (place >= counted) & (place < np.minimum(counted + SPAN, cuts[part, 1, None]))
+        spans = symbols[np.minimum(place, len(symbols) - 1)]
+        for total, more in zip(sums, expected_counts(model, spans, cuts[part, 2] == cuts[part, 0], high[part] - low[part], inner)):
             total += more
     return sums
 

@@ -261,6 +261,20 @@ def test_words_that_tasks_do_not_hold_have_states_of_their_own(spark, monkeypatc
     assert sum(r.score - r.base_score for r in held_out) > 20 * len(held_out)
 
 
+def test_training_counts_every_move_of_long_texts(monkeypatch):
+    import numpy as np
+
+    random = np.random.default_rng(1)
+    part = lambda *shape: (x := random.random(shape)) / x.sum(-1, keepdims=True)
+    model, lengths = hidden_markov.Model(part(3), part(3, 3), part(3, 40).T), np.array([1, 3_000, 30, 513])
+    symbols = random.integers(0, 40, lengths.sum())
+    found = hidden_markov.expected_in_texts(model, symbols, lengths)
+    assert math.isclose(found[1].sum(), (lengths - 1).sum(), rel_tol=1e-4)
+    monkeypatch.setattr(hidden_markov, "SPAN", 10_000)
+    for a, b in zip(found, hidden_markov.expected_in_texts(model, symbols, lengths)):
+        assert np.allclose(a, b, atol=1e-3)
+
+
 def test_toxicity_learns_a_lexicon(spark, docs, nothing):
     # made-up insults, one of them disguised
     clean = [(f"plain words number {i} here", 0) for i in range(200)]
