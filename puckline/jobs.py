@@ -175,7 +175,7 @@ def season_store_table(spark: SparkSession, root: str) -> DataFrame:
     """The play-by-play store, written partitioned by game date and game bucket and read back."""
     from puckline.sources.stores import PBP_STORE, write_store
 
-    path = work_dir(spark, "pbp-store")
+    path = f"{work_dir(spark, 'stores')}/pbp"
     write_store(Inputs(spark, root).season_store, path, PBP_STORE)
     return PBP_STORE.read(spark, path)
 

@@ -4,13 +4,13 @@ replay of the season's daily runs.
 A daily run reloads every game dated in the eight days before the run date
 in full, on whatever day its newest delivery landed. Deletion follows that
 work list, not the new rows: a listed game without any delivery leaves the
-store. Both stores (play-by-play and line-ups) follow the same rule.
+store. Both stores (play-by-play and line-ups) follow the same rule and change
+in one step: a run that stops midway leaves both as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ from puckline.sources.tables import game_batch
 from puckline.sources.stores import (
     LINEUP_STORE,
     PBP_STORE,
-    read_index,
-    replace_games,
+    replaced_games,
+    switch_to,
     with_game_dates,
-    write_store,
+    write_partitions,
 )
 
 
@@ -33,8 +33,11 @@ def _midnight(day: dt.date):
     return F.lit(day).cast("timestamp_ntz")
 
 
-def _staging(root: str, label: str) -> str:
-    return f"{root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+def write_stores(spark: SparkSession, store_root: str, pbp: DataFrame, lineups: DataFrame) -> None:
+    """Replace both stores; they change together once all rows are written."""
+    games = write_partitions(pbp, f"{store_root}/pbp", PBP_STORE)
+    dated = with_game_dates(lineups, games)
+    switch_to(spark, store_root, {"pbp": games, "lineups": write_partitions(dated, f"{store_root}/lineups", LINEUP_STORE)})
 
 
 def refresh_stores(
@@ -48,9 +51,11 @@ def refresh_stores(
     its newest delivery among the new rows, or removed when it has none.
     New rows of games outside the work list are ignored."""
     pbp = latest_delivery(new_pbp.select(*PBP_COLUMNS))
-    replace_games(spark, f"{store_root}/pbp", PBP_STORE, pbp, worklist, _staging(store_root, "pbp"))
     lineups = with_game_dates(latest_delivery(new_lineups.select(*LINEUP_COLUMNS)), pbp)
-    replace_games(spark, f"{store_root}/lineups", LINEUP_STORE, lineups, worklist, _staging(store_root, "lineups"))
+    switch_to(spark, store_root, {
+        "pbp": replaced_games(spark, f"{store_root}/pbp", PBP_STORE, pbp, worklist),
+        "lineups": replaced_games(spark, f"{store_root}/lineups", LINEUP_STORE, lineups, worklist),
+    })
 
 
 def reload_listed_games(
@@ -85,11 +90,8 @@ def replace_games_run(
     """
     cut = _midnight(as_of)
     old_pbp = latest_delivery(pbp_events.where(F.col("loaded_at") < cut).select(*PBP_COLUMNS))
-    old_lineups = with_game_dates(
-        latest_delivery(lineups.where(F.col("loaded_at") < cut).select(*LINEUP_COLUMNS)), old_pbp
-    )
-    write_store(old_pbp, f"{store_root}/pbp", PBP_STORE)
-    write_store(old_lineups, f"{store_root}/lineups", LINEUP_STORE)
+    old_lineups = latest_delivery(lineups.where(F.col("loaded_at") < cut).select(*LINEUP_COLUMNS))
+    write_stores(spark, store_root, old_pbp, old_lineups)
     refresh_stores(
         spark,
         store_root,
@@ -122,9 +124,7 @@ def full_rebuild(
     )
     pbp = latest_delivery(pbp_rows.select(*PBP_COLUMNS))
     lu = latest_delivery(lineup_rows.select(*LINEUP_COLUMNS))
-    write_store(pbp, f"{store_root}/pbp", PBP_STORE)
-    dates = read_index(spark, f"{store_root}/pbp", PBP_STORE)
-    write_store(with_game_dates(lu, dates), f"{store_root}/lineups", LINEUP_STORE)
+    write_stores(spark, store_root, pbp, lu)
     return PBP_STORE.read(spark, f"{store_root}/pbp")
 
 
@@ -196,10 +196,7 @@ def season_replay(
     """
     last_runs = last_refresh_day(game_schedule, first_day, as_of, days)
     pbp = replayed(pbp_events.select(*PBP_COLUMNS), last_runs)
-    write_store(pbp, f"{store_root}/pbp", PBP_STORE)
-    lu = replayed(lineups.select(*LINEUP_COLUMNS), last_runs)
-    dates = read_index(spark, f"{store_root}/pbp", PBP_STORE)
-    write_store(with_game_dates(lu, dates), f"{store_root}/lineups", LINEUP_STORE)
+    write_stores(spark, store_root, pbp, replayed(lineups.select(*LINEUP_COLUMNS), last_runs))
     return PBP_STORE.read(spark, f"{store_root}/pbp")
 
 

@@ -13,8 +13,6 @@ until its handler is done.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +40,12 @@ GAME_XG_STORE = StoreLayout(
 )
 
 
-def _staging(root: str, label: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/_staging/{label}-{batch_id}-{uuid.uuid4().hex[:8]}"
-
-
 def merge_batch(
     spark: SparkSession,
     store_path: str,
     layout: StoreLayout,
     batch: DataFrame,
     batch_id: int,
-    staging_root: str,
     attach_dates=None,
 ) -> DataFrame:
     """Merge one micro-batch of deliveries into ``store_path``.
@@ -69,7 +62,7 @@ def merge_batch(
     stored = read_games(spark, store_path, layout, games).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
     candidates = stored.unionByName(incoming.select(*stored.columns))
     newest = latest_delivery(candidates)
-    replace_games(spark, store_path, layout, newest, games, _staging(staging_root, "store", batch_id))
+    replace_games(spark, store_path, layout, newest, games)
     return games
 
 
@@ -111,23 +104,21 @@ def store_upsert_stream(
     store_path = f"{root}/pbp"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, store_path, PBP_STREAM_STORE, batch, batch_id, root)
+        merge_batch(spark, store_path, PBP_STREAM_STORE, batch, batch_id)
 
     run_to_completion(stream_source(spark, source_path, PBP_INPUT_DDL, max_files), handle, f"{root}/_checkpoints/pbp")
     return PBP_STREAM_STORE.read(spark, store_path).select(*PBP_COLUMNS)
 
 
 def refresh_game_xg(
-    spark: SparkSession, root: str, games: DataFrame, scores: DataFrame, multipliers: DataFrame, batch_id: int, label: str
+    spark: SparkSession, root: str, games: DataFrame, scores: DataFrame, multipliers: DataFrame
 ) -> None:
     """Recompute the per-game figures of ``games`` from the current stores,
     reading only the store partitions that hold those games."""
     pbp = read_games(spark, f"{root}/pbp", PBP_STREAM_STORE, games).select(*PBP_COLUMNS)
     lineups = read_games(spark, f"{root}/lineups", LINEUP_STREAM_STORE, games).select(*LINEUP_COLUMNS)
     figures = game_xg(shot_facts(attach_scores(pbp, scores), lineups, multipliers))
-    replace_games(
-        spark, f"{root}/game_xg", GAME_XG_STORE, figures, games, _staging(root, f"game-xg-{label}", batch_id)
-    )
+    replace_games(spark, f"{root}/game_xg", GAME_XG_STORE, figures, games)
 
 
 def streaming_game_xg(
@@ -145,18 +136,18 @@ def streaming_game_xg(
     contributes nothing once its replacement has arrived."""
 
     def pbp_batch(batch: DataFrame, batch_id: int) -> None:
-        games = merge_batch(spark, f"{root}/pbp", PBP_STREAM_STORE, batch, batch_id, root)
-        refresh_game_xg(spark, root, games.cache(), scores, multipliers, batch_id, "pbp")
+        games = merge_batch(spark, f"{root}/pbp", PBP_STREAM_STORE, batch, batch_id)
+        refresh_game_xg(spark, root, games.cache(), scores, multipliers)
         games.unpersist()
 
     def lineup_dates(rows: DataFrame) -> DataFrame:
-        return with_game_dates(rows, read_index(spark, f"{root}/pbp", PBP_STREAM_STORE))
+        return with_game_dates(rows, read_index(spark, f"{root}/pbp"))
 
     def lineup_batch(batch: DataFrame, batch_id: int) -> None:
         games = merge_batch(
-            spark, f"{root}/lineups", LINEUP_STREAM_STORE, batch, batch_id, root, attach_dates=lineup_dates
+            spark, f"{root}/lineups", LINEUP_STREAM_STORE, batch, batch_id, attach_dates=lineup_dates
         )
-        refresh_game_xg(spark, root, games.cache(), scores, multipliers, batch_id, "lineups")
+        refresh_game_xg(spark, root, games.cache(), scores, multipliers)
         games.unpersist()
 
     run_to_completion(stream_source(spark, pbp_path, PBP_INPUT_DDL, max_files), pbp_batch, f"{root}/_checkpoints/pbp")

@@ -7,7 +7,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from puckline.plans import refresh, store
 from puckline.plans.store import PBP_COLUMNS
@@ -15,10 +17,12 @@ from puckline.sources.stores import (
     LINEUP_STORE,
     PBP_STORE,
     game_index,
+    has_stores,
     partition_filter,
     partition_folder,
     path_exists,
     read_index,
+    superseded_folders,
 )
 from puckline.plans import shots, teams
 from puckline.streaming.stores import store_upsert_stream, streaming_game_xg
@@ -44,10 +48,8 @@ def test_refresh_twice_gives_the_same_store(spark, data_dir, scratch_dir):
     assert_same_rows(again, first, "second refresh")
     for name, layout in (("pbp", PBP_STORE), ("lineups", LINEUP_STORE)):
         path = f"{scratch_dir}/{name}"
-        kept = spark.read.parquet(f"{path}/_games").collect()
         derived = game_index(layout.read(spark, path, keep_partitions=True), layout).collect()
-        assert_same_rows(kept, derived, f"{name} game index")
-        assert_same_rows(read_index(spark, path, layout).collect(), derived, f"{name} index read")
+        assert_same_rows(read_index(spark, path).collect(), derived, f"{name} game index")
 
 
 def test_partition_filter_selects_exactly_the_listed_partitions(spark):
@@ -71,11 +73,57 @@ def test_one_pass_replay_equals_daily_runs(spark, data_dir, scratch_dir):
     ).collect()
     assert daily
     assert_same_rows(one_pass, daily, "replay")
-    daily_lineups = spark.read.parquet(f"{scratch_dir}/daily/lineups").drop("date").collect()
-    pass_lineups = spark.read.parquet(f"{scratch_dir}/one-pass/lineups").drop("date").collect()
+    daily_lineups, pass_lineups = (LINEUP_STORE.read(spark, f"{scratch_dir}/{run}/lineups").collect() for run in ("daily", "one-pass"))
+    assert daily_lineups
     assert_same_rows(pass_lineups, daily_lineups, "replayed line-ups")
 
 
+def test_a_run_stopped_at_any_write_changes_nothing(spark, data_dir, scratch_dir, monkeypatch):
+    pbp, lineups, schedule = _tables(spark, data_dir)
+    earlier = AS_OF - dt.timedelta(days=3)
+
+    def build(root):
+        return refresh.full_rebuild(spark, root, pbp, lineups, schedule, earlier)
+
+    def reload(root):
+        refresh.reload_listed_games(spark, root, pbp, lineups, refresh.refresh_worklist(schedule, AS_OF), AS_OF)
+
+    def rows(root):
+        return [sorted(map(str, layout.read(spark, f"{root}/{name}").collect())) for name, layout in (("pbp", PBP_STORE), ("lineups", LINEUP_STORE))]
+
+    whole = f"{scratch_dir}/whole"
+    expected = []
+    for step in (build, reload):
+        step(whole)
+        expected.append(rows(whole))
+    assert expected[0] != expected[1] and all(map(len, expected[1]))
+    write = DataFrameWriter.parquet
+    root, before, stops = f"{scratch_dir}/stopped", [[], []], 0
+    for step, after in zip((build, reload), expected):
+        for allowed in range(3):
+            written = []
+
+            def stop_at(self, path, *args, **kwargs):
+                if len(written) == allowed:
+                    raise InterruptedError
+                written.append(path)
+                write(self, path, *args, **kwargs)
+
+            monkeypatch.setattr(DataFrameWriter, "parquet", stop_at)
+            with pytest.raises(InterruptedError):
+                step(root)
+            monkeypatch.undo()
+            assert rows(root) == before and has_stores(spark, root) == (step is reload)
+            stops += 1
+        step(root)
+        before = rows(root)
+        assert before == after
+    assert stops == 6
+    # every partition that a refresh wrote again can expire, and nothing else
+    gone = superseded_folders(spark, f"{root}/pbp", PBP_STORE)
+    assert gone and all(path_exists(spark, folder) for folder in gone)
+
+
 def test_stream_store_equals_batch_store_across_restarts(spark, data_dir, scratch_dir):
     pbp, _, _ = _tables(spark, data_dir)
     pbp = pbp.select(*PBP_COLUMNS)

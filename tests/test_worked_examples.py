@@ -89,23 +89,20 @@ def test_refresh_can_be_repeated_after_it_stopped_midway(spark, scratch_dir, mon
     stores.write_store(old, path, PBP_STORE)
     listed = spark.createDataFrame([("XHL", 1)], "league STRING, game_id BIGINT")
     moved = spark.createDataFrame([event(1, 1, 12, game_day=11)], PBP_DDL)
-    write_index, written = stores.write_index, []
 
-    def stop_at_second(index, at):
-        written.append(at)
-        if len(written) == 2:
-            raise InterruptedError
-        write_index(index, at)
+    def stop(*args):
+        raise InterruptedError
 
-    monkeypatch.setattr(stores, "write_index", stop_at_second)
+    monkeypatch.setattr(stores, "switch_to", stop)
     with pytest.raises(InterruptedError):
-        stores.replace_games(spark, path, PBP_STORE, moved, listed, f"{scratch_dir}/staging-1")
+        stores.replace_games(spark, path, PBP_STORE, moved, listed)
     monkeypatch.undo()
-    # the game moves once more, so both of its earlier dates have to be cleared
+    assert stored(PBP_STORE.read(spark, path)) == [(1, 1, 10), (2, 1, 10)]
+    # the game moves once more, so the rows of its earlier dates have to go
     again = spark.createDataFrame([event(1, 1, 13, game_day=12)], PBP_DDL)
-    stores.replace_games(spark, path, PBP_STORE, again, listed, f"{scratch_dir}/staging-2")
+    stores.replace_games(spark, path, PBP_STORE, again, listed)
     assert stored(PBP_STORE.read(spark, path)) == [(1, 1, 13), (2, 1, 10)]
-    index = sorted((r.game_id, r.date.day) for r in stores.read_index(spark, path, PBP_STORE).collect())
+    index = sorted((r.game_id, r.date.day) for r in stores.read_index(spark, path).collect())
     assert index == [(1, 12), (2, 9)]
 
 
