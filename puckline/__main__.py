@@ -1,6 +1,8 @@
 """Command line: run the daily job, or one query, over a folder of tables.
 
     python -m puckline daily --tables /data/current --out /data/run [--as-of 2026-01-15] [--rebuild] [--format csv]
+    python -m puckline fit-model --tables /data/current --out /data/models/goals [--before 2025-12-15]
+    python -m puckline daily --tables /data/current --out /data/run --landed run_attempts --model /data/models/goals
     python -m puckline query season_report --tables /data/current --out /data/reports/season
 
 The Spark session comes from ``SparkSession.builder.getOrCreate()``, so the
@@ -15,10 +17,15 @@ import datetime as dt
 import sys
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from puckline import jobs
 from puckline.config import RunConfig
+from puckline.sources.tables import INPUT_TABLES, read_table, read_tables
+
+LANDED_TABLES = ("individual_rates", "on_ice_rates", "skater_games", "skater_bio", "game_schedule")
+"""Tables that a run on landed responses builds itself."""
 
 
 def query_names() -> list[str]:
@@ -34,6 +41,13 @@ def parse_args(argv):
     daily.add_argument("--as-of", type=dt.date.fromisoformat, default=RunConfig().as_of, help="run date")
     daily.add_argument("--rebuild", action="store_true", help="rebuild the stores from scratch")
     daily.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="report format")
+    daily.add_argument("--landed", metavar="TABLE", help="build rates, logs, names and schedule from this table of landed responses")
+    daily.add_argument("--model", help="folder of a stored goal model that scores the season (default: the table shot_scores)")
+    daily.add_argument("--distinct-names", action="store_true", help="tell namesakes apart in the reports")
+    fit = sub.add_parser("fit-model", help="fit the goal model on the delivered games and store it with its feature step")
+    fit.add_argument("--tables", required=True, help="folder holding the input tables")
+    fit.add_argument("--out", required=True, help="new folder for the model")
+    fit.add_argument("--before", type=dt.date.fromisoformat, help="learn from games dated before this day only")
     query = sub.add_parser("query", help="run one query and write its result as Parquet")
     query.add_argument("name", choices=query_names())
     query.add_argument("--tables", required=True, help="folder holding the input tables")
@@ -41,15 +55,29 @@ def parse_args(argv):
     return parser.parse_args(argv)
 
 
+def daily_tables(spark: SparkSession, args) -> dict:
+    """The tables that a daily run with these arguments reads."""
+    names = [n for n in INPUT_TABLES if not (args.landed and n in LANDED_TABLES) and not (args.model and n == "shot_scores")]
+    tables = read_tables(spark, args.tables, [n for n in names if n != "landed_attempts"])
+    tables["landed_attempts"] = read_table(spark, args.tables, args.landed or "landed_attempts")
+    return tables
+
+
 def main(argv=None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("puckline").getOrCreate()
+    if args.command == "fit-model":
+        from puckline.plans.scoring import stored_shot_model
+
+        stored_shot_model(jobs.Inputs(spark, args.tables).season_store, args.out, args.before)
+        return 0
     if args.command == "daily":
         from puckline.plans.daily import daily_run
-        from puckline.sources.tables import read_tables
 
-        cfg = replace(RunConfig(), as_of=args.as_of)
-        log = daily_run(spark, read_tables(spark, args.tables), args.out, cfg, rebuild=args.rebuild, fmt=args.format)
+        log = daily_run(
+            spark, daily_tables(spark, args), args.out, replace(RunConfig(), as_of=args.as_of), rebuild=args.rebuild, fmt=args.format,
+            from_landed=args.landed is not None, model=args.model and PipelineModel.load(args.model), distinct_names=args.distinct_names,
+        )
         rows = log.collect()
         for r in rows:
             print(f"{r.step}\t{r.name}\t{r.status}\t{r.n_rows if r.n_rows is not None else ''}\t{r.detail or ''}")

@@ -30,12 +30,16 @@ class Inputs:
         cfg: RunConfig = DEFAULT,
         persist_shots: bool = False,
         tables: dict[str, DataFrame] | None = None,
+        shots_path: str | None = None,
+        extra: tuple[str, ...] = (),
     ):
         """``tables`` supplies input tables by name instead of reading them
         from ``root``; ``season_store`` and ``lineup_store`` may be among
-        them, for stores that are already kept elsewhere."""
+        them, for stores that are already kept elsewhere. The shared shot
+        table, with any ``extra`` columns of the store, is written to the new
+        folder ``shots_path`` (default: a work folder)."""
         self.spark, self.root, self.cfg = spark, root, cfg
-        self.persist_shots = persist_shots
+        self.persist_shots, self.shots_path, self.extra = persist_shots, shots_path, extra
         self._tables = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
 
@@ -81,14 +85,21 @@ class Inputs:
 
     @property
     def scored(self):
-        return self._get("scored", lambda: shots.attach_scores(self.season_store, self.table("shot_scores")))
+        def build():
+            if "season_store" in self._tables:
+                return shots.attach_scores(self.season_store, self.table("shot_scores"), *self.extra)
+            return shots.score_deliveries(self.table("pbp_events"), self.table("shot_scores"), *self.extra)
+
+        return self._get("scored", build)
 
     @property
     def shot_facts(self):
         def build():
-            df = shots.shot_facts(self.scored, self.lineup_store, self.table("shooter_multipliers"))
+            kept = "lineup_store" in self._tables
+            lineups = self.lineup_store if kept else self.table("lineups")
+            df = shots.shot_facts(self.scored, lineups, self.table("shooter_multipliers"), *self.extra, all_deliveries=not kept)
             if self.persist_shots:
-                df = materialize(df, work_dir(self.spark, "shot-facts"))
+                df = materialize(df, self.shots_path or work_dir(self.spark, "shot-facts"))
             return df
 
         return self._get("shot_facts", build)
@@ -132,7 +143,11 @@ class Inputs:
     @property
     def recent_games(self):
         return self._get(
-            "recent_games", lambda: recent.recent_games(self.table("skater_games"), self.recent_profile, self.cfg)
+            "recent_games",
+            # a few rows a skater, used by several joins: written once
+            lambda: materialize(
+                recent.recent_games(self.table("skater_games"), self.recent_profile, self.cfg), work_dir(self.spark, "recent-games")
+            ),
         )
 
     @property
@@ -347,9 +362,45 @@ def teammate_impact_table(spark: SparkSession, root: str) -> DataFrame:
     return teammates.teammate_impact(Inputs(spark, root).shot_facts)
 
 
+def line_combinations_table(spark: SparkSession, root: str) -> DataFrame:
+    """Forward lines and defence pairs at five-on-five."""
+    from puckline.plans import combinations
+
+    i = Inputs(spark, root, persist_shots=True)
+    return combinations.line_combinations(i.season_store, i.lineup_store, i.shot_facts, i.table("skater_bio"))
+
+
+def display_names_table(spark: SparkSession, root: str) -> DataFrame:
+    from puckline.plans import namesakes
+
+    return namesakes.display_names(read_table(spark, root, "skater_bio"))
+
+
+def week_ahead_table(spark: SparkSession, root: str) -> DataFrame:
+    """The xG to expect of each season skater in the coming week."""
+    from puckline.plans import outlook
+
+    i = Inputs(spark, root, persist_shots=True)
+    leaders = season.season_xg_leaders(i.season_profile, i.individual_xg)
+    games = teams.games_xg(i.shot_facts)
+    return outlook.week_ahead(i.season_profile, leaders, i.table("skater_bio"), i.table("game_schedule"), games, i.cfg)
+
+
 # Goals against expected goals, and corrections
 
 
+def multiplier_fit_table(spark: SparkSession, root: str) -> DataFrame:
+    """Shooter multipliers fitted from the stored shots, and written as a table
+    that a daily run can read."""
+    from puckline.plans import finishing, multipliers
+
+    i, work = Inputs(spark, root), work_dir(spark, "multipliers")
+    events = finishing.scored_events(i.season_store, i.table("shot_scores"))
+    fitted = materialize(multipliers.fit_multipliers(events, f"{work}/totals"), f"{work}/fitted")
+    multipliers.save_multipliers(fitted, work)
+    return fitted
+
+
 def goals_above_expected_table(spark: SparkSession, root: str) -> DataFrame:
     from puckline.plans import finishing
 
@@ -403,15 +454,13 @@ def report_publish_table(spark: SparkSession, root: str) -> DataFrame:
 def daily_run_table(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run from the landed responses; returns both published
     skater reports. A source without a usable response stops it before any write."""
-    from puckline.plans.daily import daily_run, published_skaters
+    from puckline.plans.daily import daily_run, published_skaters, stop_if_failed
     from puckline.sources.tables import read_tables
 
     tables = read_tables(spark, root, ("pbp_events", "lineups", "shot_scores", "shooter_multipliers"))
     tables["landed_attempts"] = read_table(spark, root, "run_attempts")
     out = work_dir(spark, "daily-run")
-    failed = daily_run(spark, tables, out, DEFAULT, from_landed=True).where("status = 'failed'").limit(20).collect()
-    if failed:
-        raise RuntimeError("the run stopped: " + "; ".join(f"{r.name}: {r.detail}" for r in failed))
+    stop_if_failed(daily_run(spark, tables, out, DEFAULT, from_landed=True))
     return published_skaters(spark, out, DEFAULT)
 
 
@@ -571,11 +620,26 @@ MODEL_TEST_START = dt.date(2025, 12, 15)
 def xg_model_fit_table(spark: SparkSession, root: str) -> DataFrame:
     """Fit the goal model on the earlier games, store it with its feature step,
     load it back and score the shots of all later games."""
-    from pyspark.ml import PipelineModel
+    from puckline.plans import scoring
+
+    store = Inputs(spark, root).season_store
+    model = scoring.stored_shot_model(store, work_dir(spark, "shot-model"), MODEL_TEST_START)
+    return scoring.score_shots(scoring.shot_attempts(store.where(F.col("date") >= F.lit(MODEL_TEST_START))), model)
 
+
+def model_run_table(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run with its own stored goal model; returns what the model's
+    values make of every skater in both reports."""
     from puckline.plans import scoring
+    from puckline.plans.daily import daily_run, stop_if_failed
+    from puckline.plans.model_values import skater_model_values
+    from puckline.sources.tables import read_tables
 
-    attempts = scoring.shot_attempts(Inputs(spark, root).season_store)
-    path = work_dir(spark, "shot-model")
-    scoring.fit_shot_model(attempts.where(F.col("date") < F.lit(MODEL_TEST_START))).save(path)
-    return scoring.score_shots(attempts.where(F.col("date") >= F.lit(MODEL_TEST_START)), PipelineModel.load(path))
+    tables = read_tables(spark, root, ("pbp_events", "lineups", "shooter_multipliers"))
+    tables["landed_attempts"] = read_table(spark, root, "run_attempts")
+    model = scoring.stored_shot_model(store.season_store(tables["pbp_events"]), work_dir(spark, "shot-model"), MODEL_TEST_START)
+    out = work_dir(spark, "model-run")
+    log = daily_run(spark, tables, out, DEFAULT, from_landed=True, model=model)
+    stop_if_failed(log)
+    shot_table = spark.read.parquet(log.where("name = 'shot_facts'").first().detail)
+    return skater_model_values(spark, out, shot_table, DEFAULT)

@@ -66,7 +66,7 @@ def xg_calibration(events: DataFrame, work: str) -> DataFrame:
     )
 
 
-_EVENTS_CTE = f"""{SCORED_CTE},
+EVENTS_CTE = f"""{SCORED_CTE},
 events AS (
   SELECT DISTINCT s.game_id, s.event_id, s.league, s.shooter_id, s.xg, (e.event_type = 'GOAL')::BIGINT AS is_goal
   FROM scored s JOIN season_store e ON e.game_id = s.game_id AND e.event_id = s.event_id
@@ -74,7 +74,7 @@ events AS (
 )"""
 
 GOALS_ABOVE_EXPECTED_SQL = f"""
-WITH {_EVENTS_CTE},
+WITH {EVENTS_CTE},
 totals AS (
   SELECT shooter_id, count(*)::BIGINT AS shots, sum(is_goal)::BIGINT AS goals, sum(xg) AS xg
   FROM events WHERE shooter_id IS NOT NULL GROUP BY shooter_id
@@ -88,7 +88,7 @@ SELECT *, goals - xg AS goals_above_xg, goals - xg_adjusted AS goals_above_xg_ad
 """
 
 XG_CALIBRATION_SQL = f"""
-WITH {_EVENTS_CTE},
+WITH {EVENTS_CTE},
 cut AS (SELECT *, ntile({TENTHS}) OVER (PARTITION BY league ORDER BY xg, game_id, event_id)::INTEGER AS tenth FROM events)
 SELECT league, tenth, count(*)::BIGINT AS shots, sum(is_goal)::BIGINT AS goals, min(xg) AS min_xg, max(xg) AS max_xg,
        sum(xg) AS expected_goals, sum(is_goal) / count(*) AS goal_rate

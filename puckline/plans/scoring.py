@@ -12,7 +12,8 @@ the round trip runs end to end on the stored events.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from puckline.plans.shots import keyed_events
+from puckline.plans.shots import KEYED_BY, keyed_events
 
 KEY_COLUMNS = ["key_game", "key_seq"]
 ATTEMPT_TYPES = ("SHOT", "MISSED_SHOT", "BLOCKED_SHOT", "GOAL")
 # Distance in feet from centre ice to the goal line the coordinates refer to.
 GOAL_LINE_X = 89.0
 FEATURE_COLUMNS = ["distance", "angle", "period", "event_team_home"]
+SHOT_INPUTS = ["game_id", "event_id", "x_coord", "y_coord", "period", "event_team_home", "shot_type"]
+"""Columns that tell about a shot before its outcome."""
 
 
 def shot_features(events: DataFrame) -> DataFrame:
@@ -50,10 +53,18 @@ def shot_features(events: DataFrame) -> DataFrame:
     )
 
 
-def feature_transform(events: DataFrame, fn: Callable[[DataFrame], DataFrame] = shot_features) -> DataFrame:
+def feature_transform(
+    events: DataFrame, fn: Callable[[DataFrame], DataFrame] = shot_features, columns: Sequence[str] = (*SHOT_INPUTS, "event_type")
+) -> DataFrame:
     """Apply the caller's feature function to keyed events and check that the
-    key survives it."""
-    out = fn(keyed_events(events) if "key_seq" not in events.columns else events)
+    key survives it.
+
+    The function sees the key and ``columns``. Numbering a game's rows shuffles
+    what it numbers, so long columns that no feature needs are left out.
+    """
+    if "key_seq" not in events.columns:
+        events = keyed_events(events.select(*dict.fromkeys([*KEYED_BY, *columns])))
+    out = fn(events)
     missing = [c for c in KEY_COLUMNS if c not in out.columns]
     if missing:
         raise ValueError(f"the feature function dropped the event key columns {missing}")
@@ -115,7 +126,6 @@ FROM (
   FROM __THIS__
 )
 """
-SHOT_INPUTS = ["game_id", "event_id", "x_coord", "y_coord", "period", "event_team_home", "shot_type"]
 
 
 def shot_attempts(store: DataFrame) -> DataFrame:
@@ -143,3 +153,25 @@ def score_shots(attempts: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(attempts.select(*SHOT_INPUTS)).select(
         "game_id", "event_id", F.greatest(F.least(xg, F.lit(1 - 1e-9)), F.lit(1e-9)).alias("xg")
     )
+
+
+def stored_shot_model(store: DataFrame, path: str, before: dt.date | None = None) -> PipelineModel:
+    """Fit the goal model on the stored shots of games dated before ``before``
+    (default: all), save it with its feature step under ``path`` and load it
+    from there, as later runs do."""
+    learned = store if before is None else store.where(F.col("date") < F.lit(before))
+    fit_shot_model(shot_attempts(learned)).save(path)
+    return PipelineModel.load(path)
+
+
+def score_store(store: DataFrame, model: PipelineModel, features: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``game_id``, ``event_id`` and ``xg`` of the stored events, each once.
+
+    Without ``features`` the model makes its own, as ``fit_shot_model``'s does,
+    and scores every shot and nothing else. With it, the model scores what the
+    function returns.
+    """
+    if features is None:
+        return score_shots(shot_attempts(store), model)
+    scores = score_probability(feature_transform(store, features, store.columns), model)
+    return scores.select("game_id", "event_id", "xg").dropDuplicates(["game_id", "event_id"])

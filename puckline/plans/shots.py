@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puckline.operators import LINEUP_COUNTS, SLOT_COLUMNS, number_within_group
+from puckline.operators.deliveries import newest_versions
 from puckline.plans.store import LINEUP_STORE_SQL, SEASON_STORE_SQL
 
 SCORED_COLUMNS = [
@@ -15,6 +16,9 @@ SCORED_COLUMNS = [
 SHOT_FACT_COLUMNS = [*SCORED_COLUMNS, "multiplier", "xg_adj", *SLOT_COLUMNS, *LINEUP_COUNTS]
 
 
+KEYED_BY = ["game_id", "event_id", "game_time_s"]
+
+
 def keyed_events(store: DataFrame) -> DataFrame:
     """Store rows with the round-trip key: ``key_game`` is the game and
     ``key_seq`` numbers the game's rows 1..n by ``event_id`` then
@@ -26,11 +30,28 @@ def keyed_events(store: DataFrame) -> DataFrame:
 
 def event_key(store: DataFrame) -> DataFrame:
     """A key unique within the store for each row, repeated rows included."""
-    return keyed_events(store.select("game_id", "event_id", "game_time_s")).select(
+    return keyed_events(store.select(*KEYED_BY)).select(
         "key_game", "key_seq", "event_id", "game_time_s"
     )
 
 
+def positive_scores(scores: DataFrame) -> DataFrame:
+    return scores.where((F.col("xg") > 0) & ~F.isnan("xg")).select("game_id", "event_id", "xg")
+
+
+def score_deliveries(deliveries: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
+    """``attach_scores`` for each game's newest delivery, straight from all
+    deliveries.
+
+    The narrow scores first learn which delivery of their game counts. One
+    join then drops older deliveries and unscored events together, so event
+    rows are shuffled once at most.
+    """
+    current = positive_scores(scores).join(newest_versions(deliveries), "game_id")
+    events = deliveries.select(*[c for c in SCORED_COLUMNS if c != "xg"], "loaded_at", *extra)
+    return events.join(current, ["game_id", "event_id", "loaded_at"]).select(*SCORED_COLUMNS, *extra)
+
+
 def attach_scores(store: DataFrame, scores: DataFrame, *extra: str) -> DataFrame:
     """Store rows whose event has a positive goal probability, with ``xg`` and
     any ``extra`` columns of the store.
@@ -38,7 +59,7 @@ def attach_scores(store: DataFrame, scores: DataFrame, *extra: str) -> DataFrame
     NULL, NaN, zero and missing scores drop the event; the filter on ``xg`` is
     pushed into the score scan before the join.
     """
-    positive = scores.where((F.col("xg") > 0) & ~F.isnan("xg")).select("game_id", "event_id", "xg")
+    positive = positive_scores(scores)
     events = store.select(*[c for c in SCORED_COLUMNS if c != "xg"], *extra)
     return events.join(positive, ["game_id", "event_id"], "inner").select(*SCORED_COLUMNS, *extra)
 
@@ -58,18 +79,28 @@ def shooter_multiplier(scored: DataFrame, multipliers: DataFrame) -> DataFrame:
     ).drop("__mult_shooter", "__mult")
 
 
-def shot_facts(scored: DataFrame, lineup_rows: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Scored shots with the line-up at their exact game second and ``xg_adj``.
+def shot_facts(
+    scored: DataFrame, lineup_rows: DataFrame, multipliers: DataFrame, *extra: str, all_deliveries: bool = False
+) -> DataFrame:
+    """Scored shots with the line-up at their exact game second, ``xg_adj`` and
+    any ``extra`` columns of ``scored``.
 
     Each matching line-up row yields one output row (two rows for one second
     duplicate the shot); a shot without a line-up keeps NULL slots and counts.
+    With ``all_deliveries``, ``lineup_rows`` has every delivery and each game's
+    newest counts: the shots learn which it is, so that line-ups are shuffled
+    once at most.
     """
-    lineup = lineup_rows.select("game_id", "game_time_s", *SLOT_COLUMNS, *LINEUP_COUNTS)
-    with_lineup = scored.join(lineup, ["game_id", "game_time_s"], "left")
+    keys = ["game_id", "game_time_s"]
+    if all_deliveries:
+        scored = scored.join(newest_versions(lineup_rows), "game_id", "left")
+        keys.append("loaded_at")
+    lineup = lineup_rows.select(*keys, *SLOT_COLUMNS, *LINEUP_COUNTS)
+    with_lineup = scored.join(lineup, keys, "left")
     return (
         shooter_multiplier(with_lineup, multipliers)
         .withColumn("xg_adj", F.col("xg") * F.col("multiplier"))
-        .select(*SHOT_FACT_COLUMNS)
+        .select(*SHOT_FACT_COLUMNS, *extra)
     )
 
 

@@ -12,7 +12,7 @@ from puckline.plans.recent import is_five_on_five
 from puckline.plans.shots import SHOT_FACTS_CTE
 
 
-def _present(slots) -> F.Column:
+def present_skaters(slots) -> F.Column:
     return F.array_sort(F.array_distinct(F.filter(F.array(*[F.col(c) for c in slots[:5]]), lambda x: x > 0)))
 
 
@@ -25,7 +25,7 @@ def teammate_impact(shots: DataFrame) -> DataFrame:
     fixed-point steps until the end: what is left for "apart" is exact.
     """
     steps = F.rint(F.col("xg_adj") * F.lit(EXACT_SUM_SCALE)).cast("long").cast("decimal(20,0)")
-    side = lambda slots, own: F.struct(_present(slots).alias("skaters"), (F.col("event_team_home") == own).alias("is_for"))
+    side = lambda slots, own: F.struct(present_skaters(slots).alias("skaters"), (F.col("event_team_home") == own).alias("is_for"))
     zero = F.lit(0).cast("decimal(20,0)")
     fives = (
         shots.where(is_five_on_five() & F.col("event_team_home").isNotNull())

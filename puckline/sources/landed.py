@@ -239,7 +239,7 @@ def rate_page_scan(bodies: DataFrame, with_source: bool = False) -> DataFrame:
     cols = []
     for name, dtype in RATE_COLUMNS.items():
         raw = F.get("__values", F.array_position("names", name).cast("int") - 1)
-        cols.append((raw if dtype == "string" else raw.try_cast(dtype)).alias(name))
+        cols.append((F.nullif(raw, F.lit("-")) if dtype == "string" else raw.try_cast(dtype)).alias(name))
     return typed.select(*out, *cols)
 
 

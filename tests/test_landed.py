@@ -11,6 +11,9 @@ import json
 import os
 from html.parser import HTMLParser
 
+from pyspark.sql import functions as F
+
+from puckline.plans.profiles import recent_individual_profile
 from puckline.sources import landed
 
 ATTEMPTS_DDL = (
@@ -85,6 +88,18 @@ def test_rate_page_round_trip(spark):
     assert got[0].cf_60 is None  # a column this page kind lacks
 
 
+def test_a_dash_is_no_position_and_has_ranks_of_its_own(spark):
+    # made-up skaters, the second without a position
+    rows = [{"id": f"800000{n}", "player": f"P{n}", "team": "AAA" if n != 3 else "-", "position": position, "gp": 5, "toi": 60.0,
+             "toi_gp": 12.0, "goals_60": 1.0, "ipp": 1.0, "sh_percent": 1.0} for n, position in enumerate(["C", "-", "L"], 1)]
+    body = attempts(spark, [(1, "rates_individual_recent", "k", 1, T0, render_page(rows), None)]).select("attempt_id", "stage", "source_key", "body")
+    page = landed.rate_page_scan(body)
+    assert [(r.position, r.team) for r in page.orderBy("source_row").collect()] == [("C", "AAA"), (None, "AAA"), ("L", None)]
+    profile = recent_individual_profile(page.withColumns({"span": F.lit("recent"), "league": F.lit("XHL")}))
+    got = {r.skater_id % 10: (r.position, r.i_shots_60_rank) for r in profile.collect()}
+    assert got == {1: ("F", 1), 2: (None, 1), 3: ("F", 2)}
+
+
 def test_rate_page_with_mismatched_links_yields_no_rows_and_a_failure(spark):
     rows = [{"id": "8000001", "player": "A", "team": "AAA", "position": "C", "gp": 1, "toi": 1.0,
              "toi_gp": 1.0, "goals_60": 1.0, "ipp": 1.0, "sh_percent": 1.0}]

@@ -48,3 +48,34 @@ def test_scores_filter_and_columns_reach_the_scan(spark, data_dir):
 def test_team_recent_window_is_cut_before_the_shuffle(spark, data_dir):
     text = plan_text(jobs.team_recent_xg_table(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    found = []
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            found.append({node.output().apply(i).name() for i in range(node.output().size())})
+        for i in range(node.children().size()):
+            walk(node.children().apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
+def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
+    # as for tables of which none is small
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        moved = shuffled_columns(jobs.Inputs(spark, os.path.join(data_dir, "sf0.001")).shot_facts)
+        features = shuffled_columns(jobs.feature_transform_table(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum("away_team" in columns and "xg" not in columns for columns in moved) == 1
+    assert sum("home_on_ice_1" in columns and "xg" not in columns for columns in moved) == 1
+    assert features and not any("description" in columns for columns in features)
