@@ -157,13 +157,16 @@ def judge_quality(
     language = F.lit("") if language_col is None else F.coalesce(F.col(language_col).cast("string"), F.lit(""))
     base = docs.select(F.col(id_col).cast("long").alias("doc"), language.alias("language"), F.col(text_col).alias("text"))
     schema = ", ".join(["doc long", "language string", *(f"{c} long" for c in COUNTS), *(f"{m} double" for m in LEAST_RANGE)])
-    measured = materialize(base.mapInArrow(_measured(vocabulary or pieces.default_vocabulary()), schema), work_dir(docs.sparkSession, "fertility"))
+    folder = work_dir(docs.sparkSession, "fertility")
+    measured = materialize(base.mapInArrow(_measured(vocabulary or pieces.default_vocabulary()), schema), f"{folder}/measures")
+    # written, so that Spark knows how small it is and doesn't gather a language's texts for the join
+    bands = materialize(usual_bands(measured), f"{folder}/bands")
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     usual = F.lit(True)
     for measure in LEAST_RANGE:
         usual &= F.coalesce(in_band(measure), F.lit(False))
     return (
-        measured.join(usual_bands(measured), "language", "left")
+        measured.join(bands, "language", "left")
         .withColumns({"base_failed": failed, "kept": ~failed & usual})
         .drop(*(f"usual_{m}" for m in LEAST_RANGE))
     )
