@@ -1,11 +1,12 @@
 """Score texts with a hidden Markov language model.
 
-Every word has its own chance in each latent state. Baum-Welch rounds run on
-blocks of texts and sum the expected counts of each word and state in a Spark
-table. The most frequent words of it are held by every task; those of the
-others are joined to the blocks that have them, so the vocabulary may grow with
-the corpus. The likelihood of a text is exact: a scaled forward recursion over
-all of its words.
+Every word has its own chance in each latent state. Baum-Welch rounds run over
+all training texts and sum the expected counts of words and states across
+partitions. In all rounds but the last, rarer words that end alike share their
+chances, so little has to be summed; how often each of them occurs doesn't
+matter there, since it is the same in every state. The last round gives every
+word its own counts, in a Spark table that may grow with the corpus. The
+likelihood of a text is exact: a scaled forward recursion over all of its words.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from puckline.llm import bytetext as bt
 from puckline.sources.tables import materialize, read_table, work_dir
 
 STATES = 8
-AT_HAND = 200_000
-"""Most frequent words whose counts every task holds; counts of others are joined."""
+AT_HAND = 100_000
+"""Most frequent words whose counts every task holds; counts of others are joined for scoring."""
+EARLY = 20_000
+"""Most frequent words that have their own counts before the last round."""
 ENDINGS = 1 << 11
 """Words that end alike lend each other one count, dealt to the states as theirs are."""
-ROUNDS = 4
+ROUNDS = 3
 """Each is over all training texts."""
 SPAN, CONTEXT = 512, 32
 """Words that training counts together, and words on either side that it only looks at; scoring has no such bound."""
@@ -150,12 +153,13 @@ class Learned:
     total: np.ndarray
     """All counts of each state."""
 
-    def of_block(self, block: dict, found: pa.Table) -> tuple[Model, np.ndarray]:
-        """The model over a block's own words, and how often training has these. ``found`` has the joined counts."""
+    def of_block(self, block: dict, found: pa.Table | None = None) -> tuple[Model, np.ndarray]:
+        """The model over a block's own words, and how often training has these.
+        ``found`` has the joined counts; without it the words not at hand share those of their ending."""
         held, rest = np.array(block["held"], np.int64), np.array(block["rest"], np.int64).view(np.uint64)
         seen, counts = np.zeros(len(held) + len(rest), np.int64), np.zeros((len(held) + len(rest), STATES))
         seen[: len(held)], counts[: len(held)] = self.seen[held], self.counts[held]
-        if len(found):
+        if found is not None and len(found):
             at = len(held) + np.searchsorted(rest, found.column("code").to_numpy().view(np.uint64))
             seen[at] = found.column("seen").to_numpy()
             counts[at] = np.stack([found.column(s).to_numpy() for s in SUMS], 1)
@@ -200,47 +204,61 @@ def expected_in_texts(model: Model, symbols: np.ndarray, lengths: np.ndarray) ->
     return sums
 
 
-def _expect(learned: Learned):
-    at_hand = len(learned.seen)
+def _expect(learned: Learned, own: int, each_word: bool):
+    """Expected counts of the first ``own`` words, then of the endings of all others, starts and moves, summed over
+    a partition; with ``each_word`` also those of each other word of a block."""
 
-    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        out = []
-        for block in texts.to_pylist():
-            model, _ = learned.of_block(block, found)
-            lengths = np.array(block["lengths"])
-            symbols = _unpack(block["symbols"], int(lengths.sum()))
-            start, moves, emitted = expected_in_texts(model, symbols, lengths)
-            held, rest = np.array(block["held"], np.int64), np.array(block["rest"], np.int64)
-            rows = np.round(np.concatenate([emitted, start[None], moves]) * STEPS) / STEPS
-            place = np.concatenate([held, np.full(len(rest), -1), at_hand + ENDINGS + np.arange(1 + STATES)])
-            code = np.concatenate([np.zeros(len(held), np.int64), rest, np.zeros(1 + STATES, np.int64)])
-            seen = np.append(np.bincount(symbols, minlength=len(emitted)), np.zeros(1 + STATES, np.int64))
-            out.append(pa.table([place.astype(np.int32), code, seen, *rows.T.copy()], ["place", "code", "seen", *SUMS]))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], k) for k in (pa.int32(), pa.int64(), pa.int64(), *[pa.float64()] * STATES)], ["place", "code", "seen", *SUMS])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((own + ENDINGS + 1 + STATES, STATES))
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = batch.slice(row, 1).to_pylist()[0]
+                lengths = np.array(block["lengths"])
+                symbols = _unpack(block["symbols"], int(lengths.sum()))
+                start, moves, emitted = expected_in_texts(learned.of_block(block)[0], symbols, lengths)
+                start, moves, emitted = (np.round(x * STEPS) / STEPS for x in (start, moves, emitted))
+                held, rest = np.array(block["held"], np.int64), np.array(block["rest"], np.int64)
+                n = int(np.searchsorted(held, own))
+                total[held[:n]] += emitted[:n]
+                ending = np.concatenate([learned.endings[held[n:]], rest & (ENDINGS - 1)])
+                np.add.at(total, own + ending, emitted[n:])
+                total[-1 - STATES] += start
+                total[-STATES:] += moves
+                if each_word:
+                    seen = np.bincount(symbols, minlength=len(emitted))[len(held) :]
+                    yield _count_rows(np.full(len(rest), -1), rest, seen, emitted[len(held) :])
+        place = np.flatnonzero(total.any(1))
+        none = np.zeros(len(place), np.int64)
+        yield _count_rows(place, none, none, total[place])
 
     return run
 
 
-def _with_counts(texts: DataFrame, others: DataFrame, run, schema: str) -> DataFrame:
-    """``run`` on each block and the counts of its words that tasks do not hold."""
-    found = texts.select(F.col("block").alias("of"), F.explode("rest").alias("code")).join(others, "code")
-    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(run, schema)
+def _count_rows(place: np.ndarray, code: np.ndarray, seen: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, (place.astype(np.int32), code, seen, *sums.T.copy()))], ["place", "code", "seen", *SUMS])
 
 
-def _round(learned: Learned, texts: DataFrame, others: DataFrame, distinct: np.ndarray, path: str) -> tuple[Learned, DataFrame]:
-    """The model after one Baum-Welch round, and its counts of the words not at hand."""
+def _round(learned: Learned, texts: DataFrame, distinct: np.ndarray, path: str, last: bool) -> tuple[Learned, DataFrame]:
+    """The model after one Baum-Welch round and, after the last, the counts of the words not at hand."""
     at_hand = len(learned.seen)
-    sums = [F.sum(s).alias(s) for s in SUMS]
-    found = _with_counts(texts, others, _expect(learned), "place int, code long, seen long, " + ", ".join(f"{s} double" for s in SUMS))
-    table = materialize(found.groupBy("place", "code").agg(F.sum("seen").alias("seen"), *sums), path)
-    ending = F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
-    few = table.groupBy(F.when(F.col("place") < 0, ending + at_hand).otherwise(F.col("place")).alias("row")).agg(*sums).toPandas()
-    rows = np.zeros((at_hand + ENDINGS + 1 + STATES, STATES))
-    rows[few["row"].to_numpy(np.int64)] = few[SUMS].to_numpy(float)
-    counts, by_ending, (start, *moves) = np.split(rows, [at_hand, at_hand + ENDINGS])
+    own = at_hand if last else min(at_hand, EARLY)
+    schema = "place int, code long, seen long, " + ", ".join(f"{s} double" for s in SUMS)
+    found = texts.mapInArrow(_expect(learned, own, last), schema).groupBy("place", "code")
+    table = materialize(found.agg(F.sum("seen").alias("seen"), *(F.sum(s).alias(s) for s in SUMS)), path)
+    few = table.filter("place >= 0").select("place", *SUMS).toPandas()
+    rows = np.zeros((own + ENDINGS + 1 + STATES, STATES))
+    rows[few["place"].to_numpy(np.int64)] = few[SUMS].to_numpy(float)
+    counts, by_ending, (start, *moves) = np.split(rows, [own, own + ENDINGS])
+    counts = np.concatenate([counts, np.zeros((at_hand - own, STATES))])
     return _learn(start, np.array(moves), learned.seen, counts, learned.endings, by_ending, distinct), table.filter("place < 0").drop("place")
 
 
+def _with_counts(texts: DataFrame, others: DataFrame, run, schema: str) -> DataFrame:
+    """``run`` on each block and the counts of its words that tasks do not hold."""
+    found = texts.select(F.col("block").alias("of"), F.explode("rest").alias("code")).join(others, "code")
+    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(run, schema)
+
+
 def log_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """The exact log10 probability of each sequence of symbols."""
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
@@ -301,22 +319,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     top = counts.orderBy(F.desc("seen"), "code").limit(AT_HAND).toPandas()
     codes, seen = top["code"].to_numpy(np.int64).view(np.uint64), top["seen"].to_numpy(np.int64)
     endings = (codes & np.uint64(ENDINGS - 1)).astype(np.int64)
-    others = counts.join(F.broadcast(spark.createDataFrame(top[["code"]], "code long")), "code", "left_anti")
-    weights = [F.shiftright("code", 16 + 5 * s).bitwiseAND(F.lit(31)) + 16 for s in range(STATES)]  # as in _first_weights
-    rest = others.select("code", "seen", *((F.col("seen") * w / sum(weights)).alias(s) for s, w in zip(SUMS, weights)))
-    ending = F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).cast("int").alias("ending")
-    distinct, by_ending = np.bincount(endings, minlength=ENDINGS), np.zeros((ENDINGS, STATES))
-    for row in rest.groupBy(ending).agg(F.count("*"), *(F.sum(s) for s in SUMS)).collect():
-        distinct[row[0]] += row[1]
-        by_ending[row[0]] = row[2:]
-    total = counts.agg(F.sum("seen")).first()[0] or 0
+    by_ending, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS, np.int64)
+    for row in counts.groupBy(F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")).agg(F.sum("seen"), F.count("*")).collect():
+        by_ending[row[0]], distinct[row[0]] = row[1], row[2]
+    total = int(by_ending.sum())
     texts = materialize(base.mapInArrow(_as_blocks(codes), BLOCK).withColumn("block", F.monotonically_increasing_id()), f"{folder}/texts")
-    uneven = _first_weights(codes)
+    own = np.where(np.arange(len(seen)) < EARLY, seen, 0)
+    shared = by_ending - np.bincount(endings, own, ENDINGS)
+    spread = lambda n, codes: n[:, None] * (uneven := _first_weights(codes)) / uneven.sum(1, keepdims=True)
     stay = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
-    model = _learn(np.zeros(STATES), stay * 1e6, seen, seen[:, None] * uneven / uneven.sum(1, keepdims=True), endings, by_ending, distinct)
+    model = _learn(np.zeros(STATES), stay * 1e6, seen, spread(own, codes), endings, spread(shared, bt.mix(np.arange(ENDINGS, dtype=np.uint64))), distinct)
     learned = texts.filter("not held_out")
     for number in range(ROUNDS):
-        model, rest = _round(model, learned, rest, distinct, f"{folder}/round-{number}")
+        model, rest = _round(model, learned, distinct, f"{folder}/round-{number}", number == ROUNDS - 1)
     return _with_counts(
         texts, rest, _score(model, total, int(distinct.sum())), "doc long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

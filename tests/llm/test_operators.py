@@ -253,6 +253,8 @@ def test_words_that_tasks_do_not_hold_have_states_of_their_own(spark, monkeypatc
     # two made-up languages whose words all end alike
     texts = [(i, " ".join(random.choice([f"{'ab'[i % 2]}{k}-end" for k in range(50)], 200))) for i in range(300)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
+    # the same words share their chances in both runs
+    monkeypatch.setattr(hidden_markov, "EARLY", 20)
     all_held = {r.doc: r.score for r in hidden_markov.score_texts(table).collect()}
     monkeypatch.setattr(hidden_markov, "AT_HAND", 20)
     scored = hidden_markov.score_texts(table).collect()
