@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever signs it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def words(text: Column, separator: str = r"[\x09-\x0D ]+") -> Column:
     """The words of a text; null for a null text."""
     return F.array_remove(F.split(text, separator), "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckline.llm.columns import LOWER, UPPER, gram, let, words
+from puckline.llm.columns import LOWER, UPPER, gram, let, quoted, words
 from puckline.sources.tables import read_table
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -111,7 +111,7 @@ def find_contamination(
     )
     kept = ["doc", "mark"]
     if carry:
-        row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+        row = F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("row")
         base = docs.select(F.col(id_col).alias("doc"), F.hash(text_col).alias("mark"), row)
         kept.append("row")
     text = F.col(f"a.row.{text_col}") if carry else F.col("a.text")

@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from puckline.llm import bytetext as bt
+from puckline.llm.columns import quoted
 from puckline.sources.tables import materialize, read_table, work_dir
 
 RUNS = "anchor long, content long, doc long, mark int, start int, windows int"
@@ -46,7 +48,7 @@ def _runs(gram: int, window: int):
     return run
 
 
-def _kept(window: int):
+def _kept(window: int, spacing: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in bt.text_blocks(batch):
@@ -56,14 +58,21 @@ def _kept(window: int):
                 gone = bt.covered(words, row, start, start + windows + window - 1)
                 text = bt.owners(words)
                 kept = ~gone
-                # every kept word is taken with the byte after it, which becomes a space, but for each text's last
-                last = np.ones(int(kept.sum()), bool)
-                last[:-1] = text[kept][1:] != text[kept][:-1]
-                lengths = stops[kept] - starts[kept] + ~last
-                padded = np.append(data, np.uint8(0x20))
-                out = bt.take_spans(padded, starts[kept], starts[kept] + lengths)
-                ends = np.cumsum(lengths)
-                out[ends[~last] - 1] = 0x20
+                if spacing:
+                    # every kept word is taken with all white space up to the next word or the text's end
+                    ahead = np.minimum(np.append(starts[1:], len(data)), offsets[1:][text])
+                    lengths = (ahead - starts)[kept]
+                    out = bt.take_spans(data, starts[kept], starts[kept] + lengths)
+                    ends = np.cumsum(lengths)
+                else:
+                    # every kept word is taken with the byte after it, which becomes a space, but for each text's last
+                    last = np.ones(int(kept.sum()), bool)
+                    last[:-1] = text[kept][1:] != text[kept][:-1]
+                    lengths = stops[kept] - starts[kept] + ~last
+                    padded = np.append(data, np.uint8(0x20))
+                    out = bt.take_spans(padded, starts[kept], starts[kept] + lengths)
+                    ends = np.cumsum(lengths)
+                    out[ends[~last] - 1] = 0x20
                 at = np.concatenate([[0], ends])[np.searchsorted(text[kept], np.arange(len(rows) + 1))]
                 removed = np.bincount(text[gone], minlength=len(rows))
                 kept_as_is = [c for c in rows.schema.names if c not in ("text", "repeated")]
@@ -79,13 +88,14 @@ def _per_document(runs: DataFrame, name: str) -> DataFrame:
     return runs.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "windows")).alias(name))
 
 
-def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, carry: bool = False) -> DataFrame:
+def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, carry: bool = False, spacing: bool = False) -> DataFrame:
     """Each document without the words that an earlier document has in a
     window of ``window`` words.
 
     A word goes if a window over it also starts in a document with a smaller
     id. Windows are judged on the texts as given. Words are separated by ASCII
-    white space; kept words are joined by one space.
+    white space; kept words are joined by one space or, with ``spacing``, by the
+    white space that followed them.
 
     Returns one row per document: ``doc`` (its id), ``mark`` (a checksum of
     its text), ``n_words``, ``n_removed``, ``kept_text``. Null and empty texts
@@ -116,12 +126,12 @@ def keep_first_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = resolved[0]
     for more in resolved[1:]:
         repeated = repeated.unionByName(more)
-    schema = "doc long, mark int, n_words long, n_removed long, kept_text string"
+    schema = StructType.fromDDL("doc long, mark int, n_words long, n_removed long, kept_text string")
     if carry:
-        row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+        row = F.struct(*(F.col(quoted(c)) for c in docs.columns))
         base = docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"), row.alias("row"))
-        schema = f"doc long, mark int, row {docs.schema.simpleString()}" + schema.removeprefix("doc long, mark int")
-    return base.join(_per_document(repeated, "repeated"), ["doc", "mark"], "left").mapInArrow(_kept(window), schema)
+        schema = StructType([*schema[:2], StructField("row", docs.schema), *schema[2:]])
+    return base.join(_per_document(repeated, "repeated"), ["doc", "mark"], "left").mapInArrow(_kept(window, spacing), schema)
 
 
 def first_occurrence_table(spark: SparkSession, root: str) -> DataFrame:

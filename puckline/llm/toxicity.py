@@ -23,7 +23,6 @@ from puckline.sources.tables import read_table
 
 MOST_LABELLED = 20_000
 """Labelled rows that the lexicon is learned from, chosen by a hash of their ids."""
-MOST_ENTRIES = 5_000
 LEAST_EVIDENCE = 18.0
 """Log-likelihood ratio (G) from which an entry is more than chance."""
 SHORTEST, LONGEST = 4, 9
@@ -66,7 +65,7 @@ def _entry_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Word beginnings and their weights from rows of ``text, toxic``.
 
-    ``labelled`` must be bounded. An entry is kept if toxic texts have it
+    ``labelled`` must be bounded, which bounds the lexicon too. An entry is kept if toxic texts have it
     clearly more often than others; its weight is the logarithm of how much.
     Longer forms of an entry add nothing and are left out.
     """
@@ -84,8 +83,6 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         .withColumn("evidence", 2 * (part(a, (a + b) * share) + part(b, (a + b) * (1 - share))))
         .filter(F.col("evidence") > LEAST_EVIDENCE)
         .select("entry", "evidence", (F.log((a + 0.5) / (toxic + 1)) - F.log((b + 0.5) / (other + 1))).alias("weight"))
-        .orderBy(F.desc("evidence"), "entry")
-        .limit(MOST_ENTRIES)
         .collect()
     )
     lexicon: dict[str, float] = {}
