@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from puckline.llm.columns import quoted
 from puckline.llm.decontamination import find_contamination
 from puckline.llm.jaccard_join import link_similar
 from puckline.llm.packing import pack_documents
@@ -20,7 +21,8 @@ from puckline.sources.tables import materialize, read_table, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that the lexicon learned from ``labels`` finds toxic."""
+    """Without the documents that the lexicon learned from ``labels`` finds toxic.
+    Null and empty texts aren't; repeated rows stay."""
     score = "toxicity"
     while score in docs.columns:
         score += "_"
@@ -29,29 +31,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
+    """The document with the smallest id of each group of near copies. Rows
+    without an id stay, as do null and empty texts; of rows that share an id one stays."""
     first = link_similar(docs).filter("doc = component").select(F.col("doc").alias("doc_id")).distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without passages that an earlier document has. Texts without any stay as
-    they are; documents of which nothing remains go."""
-    out = keep_first_occurrences(docs, carry=True).filter("n_removed = 0 or n_removed < n_words")
+    """Without passages that an earlier document has. What is left keeps its
+    line breaks and other white space; documents of which nothing remains go.
+    Null texts and rows without an id stay as they are."""
+    out = keep_first_occurrences(docs, carry=True, spacing=True).filter("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    size = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("row.n_chars"))
-    changed = {"text": text, "n_chars": size}
-    return out.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("row.n_chars"))
+    return out.select(*(changed.get(c, F.col(f"row.{quoted(c)}")).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that hold passages of ``benchmark``."""
+    """Without the documents that hold passages of ``benchmark``. Null texts hold none; repeated rows stay."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), carry=True)
     return found.filter(F.size("hit_words") == 0).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's pieces in the training sequences."""
+    """The place of each document's pieces in the training sequences. A null
+    text is empty and has the end token alone; repeated rows are packed apart."""
     return pack_documents(docs, with_ids=False).withColumnRenamed("doc", "doc_id")
 
 
