@@ -362,6 +362,13 @@ def teammate_impact_table(spark: SparkSession, root: str) -> DataFrame:
     return teammates.teammate_impact(Inputs(spark, root).shot_facts)
 
 
+def isolated_impact_table(spark: SparkSession, root: str) -> DataFrame:
+    """What each skater adds to the five-on-five xG balance, apart from all others on the ice."""
+    from puckline.plans import isolated
+
+    return isolated.isolated_impact(Inputs(spark, root).shot_facts, work_dir(spark, "isolated-impact"))
+
+
 def line_combinations_table(spark: SparkSession, root: str) -> DataFrame:
     """Forward lines and defence pairs at five-on-five."""
     from puckline.plans import combinations
