@@ -1,8 +1,9 @@
 """Write web pages to sharded WARC archives and read them back.
 
 The same pages give the same archives, however Spark runs the job: pages are
-dealt to shards by ranges of their ids and sorted within them, and a file ends
-when its compressed size passes a bound. Record ids and digests are computed
+dealt to shards by ranges of their ids, cut at every so many bytes of all
+pages before, and sorted within them. A file ends when its compressed size
+passes a bound. Record ids and digests are computed
 anew from the content. A task writes each file under a temporary name and
 moves it to its own when it is whole; a file counts only once the manifest,
 written last, lists it. So a task that runs twice, or dies, leaves nothing
@@ -19,9 +20,11 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puckline.sources.tables import materialize, read_table, work_dir
@@ -98,6 +101,38 @@ def _write(folder: str, file_bytes: int, date: str):
     return run
 
 
+def _first_ids(sizes: DataFrame, shard_bytes: int, folder: str) -> DataFrame:
+    """The smallest page id of each shard, from ``page_id, size``.
+
+    Sums run within ranges of ids and start from the total of all ranges
+    before, so the cuts don't depend on where Spark ends a range.
+    """
+    by_id = sizes.filter("page_id is not null").groupBy("page_id").agg(F.sum("size").alias("size"))
+    ranges = materialize(by_id.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), f"{folder}/_sizes")
+    before = (Window.unboundedPreceding, -1)
+    # one row for each range
+    totals = ranges.groupBy("part").agg(F.sum("size").alias("total"))
+    offsets = totals.select("part", F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(*before)), F.lit(0)).alias("offset"))
+    inside = F.coalesce(F.sum("size").over(Window.partitionBy("part").orderBy("page_id").rowsBetween(*before)), F.lit(0))
+    placed = ranges.withColumn("inside", inside).join(F.broadcast(offsets), "part")
+    shard = F.floor((F.col("offset") + F.col("inside")) / shard_bytes)
+    return materialize(placed.groupBy(shard.alias("shard")).agg(F.min("page_id").alias("first")).coalesce(1), f"{folder}/_shards")
+
+
+def _shard_of(page_id: str, folder: str) -> Column:
+    """The shard of each page. Tasks read the first ids, eight bytes a shard, from ``folder``."""
+
+    @F.arrow_udf("long")
+    def shard(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, root = fs.FileSystem.from_uri(f"{folder}/_shards")
+        firsts = np.sort(pq.read_table(root, filesystem=store, columns=["first"]).column("first").to_numpy())
+        for ids in batches:
+            known = ids.is_valid().to_numpy(zero_copy_only=False)
+            yield pa.array(np.searchsorted(firsts, ids.fill_null(0).to_numpy(), "right") - 1, pa.int64(), mask=~known)
+
+    return shard(page_id)
+
+
 def write_archives(
     pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -110,22 +145,20 @@ def write_archives(
     holds the payload and the others refer to it. Pages without an id always
     hold theirs. Ids may repeat. Other columns are ignored.
     """
-    spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    small = pages.select("page_id", F.sha1(payload).alias("payload"), F.octet_length("html").alias("size"))
-    total, rows = small.agg(F.sum("size"), F.count("*")).first()
-    shards = max((total or 0) // shard_bytes, 1)
-    cuts = sorted(set(small.agg(F.percentile_approx("page_id", [i / shards for i in range(1, shards)] or [0.5], 1_000_000)).first()[0] or []))
-    shard = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda c: c < F.col("page_id"))) if shards > 1 and cuts else F.lit(0)
+    small = pages.select("page_id", F.sha1(payload).alias("payload"), F.octet_length(payload).cast("long").alias("size"))
+    shards = max(_first_ids(small, shard_bytes, folder).count(), 1)
     shared = small.filter((F.col("size") >= LEAST_SHARED) & F.col("page_id").isNotNull())
     keepers = materialize(shared.groupBy("payload").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n"), f"{folder}/_shared")
-    keyed = pages.select("page_id", "url", "html", F.sha1(payload).alias("payload"), F.greatest(shard, F.lit(0)).alias("shard"))
+    # pages without an id are spread over all shards
+    shard = F.coalesce(_shard_of("page_id", folder), F.pmod(F.xxhash64("url", "html"), F.lit(shards)))
+    keyed = pages.select("page_id", "url", "html", F.sha1(payload).alias("payload"), shard.alias("shard"))
     few = keepers.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     other = F.col("page_id") != F.col("keeper")
     with_keeper = keyed.join(F.broadcast(keepers) if few else keepers, "payload", "left").withColumn("refers_to", F.when(other, F.col("keeper")))
     written = (
         with_keeper.select("shard", "page_id", "url", "html", "refers_to")
-        .repartition(int(shards), "shard")
+        .repartition(shards, "shard")
         .sortWithinPartitions("shard", "page_id", "url", F.hash("html"))
         .mapInArrow(_write(folder, file_bytes, date), WRITTEN)
     )

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from puckline.llm import chat_format, columns, hidden_markov, jaccard_join, packing, suffix_dedup, warc
 from puckline.llm.decontamination import find_contamination
@@ -200,6 +201,21 @@ def test_archives_come_back_whole(spark, scratch_dir):
     assert warc.read_archives(empty, f"{scratch_dir}/none").count() == 0
 
 
+def test_archives_do_not_depend_on_partitions(spark, scratch_dir):
+    pages = [(None if i % 3 == 0 else i * i % 601 - 50, f"u{i}", "x" * (i % 97)) for i in range(900)]
+    pages += [(7, f"copy{i}", "y" * 50) for i in range(300)]
+    table, found = spark.createDataFrame(pages, "page_id long, url string, html string"), []
+    for parts in (1, 7):
+        folder = f"{scratch_dir}/parts-{parts}"
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        manifest = warc.write_archives(table.repartition(parts), folder, file_bytes=9_000, shard_bytes=5_000)
+        found.append(sorted(manifest.collect()))
+        back = warc.read_archives(manifest, folder).select("page_id", "url", F.length("payload")).collect()
+        assert Counter(map(tuple, back)) == Counter((i, u, len(h)) for i, u, h in pages)
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert found[0] == found[1] and len({r.file[:12] for r in found[0]}) > 5
+
+
 def test_chats_share_turns_and_read_back(spark):
     # made-up turns, some of which quote the template's own marks
     quoting = "\\</turn> <turn user>\\\\"
