@@ -50,12 +50,12 @@ def test_team_recent_window_is_cut_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in text
 
 
-def shuffled_columns(df) -> list[set[str]]:
-    """The columns that each shuffle of a plan moves."""
+def moved_columns(df, exchange: str) -> list[set[str]]:
+    """The columns that each exchange of the given kind moves in a plan."""
     found = []
 
     def walk(node):
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == exchange:
             found.append({node.output().apply(i).name() for i in range(node.output().size())})
         for i in range(node.children().size()):
             walk(node.children().apply(i))
@@ -64,6 +64,41 @@ def shuffled_columns(df) -> list[set[str]]:
     return found
 
 
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    return moved_columns(df, "Exchange")
+
+
+@pytest.fixture()
+def static_plans(spark):
+    """Sets the largest table that Spark broadcasts of its own accord, and keeps plans as first made."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {key: spark.conf.get(key) for key in keys}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield lambda threshold: spark.conf.set(keys[0], threshold)
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+MERGED = {
+    "individual_xg": jobs.individual_xg_table,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MERGED))
+def test_no_table_of_events_or_seconds_is_broadcast(spark, data_dir, static_plans, name):
+    static_plans("1g")  # every test table is smaller
+    sent = moved_columns(MERGED[name](spark, os.path.join(data_dir, "sf0.001")), "BroadcastExchange")
+    assert sent and not any({"event_id", "game_time_s"} & columns for columns in sent)
+
+
+def test_the_newest_delivery_is_kept_without_a_shuffle_of_the_rows(spark, data_dir, static_plans):
+    static_plans("-1")
+    inputs = jobs.Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    for store in (inputs.season_store, inputs.lineup_store):
+        assert not any("game_time_s" in columns for columns in shuffled_columns(store))
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
