@@ -23,7 +23,9 @@ def delivery_changes(pbp_events: DataFrame) -> DataFrame:
 
     Each row of a game with several deliveries takes part twice, as the newer
     side of its own delivery and as the older side of the next. One aggregate
-    then meets both sides; games delivered once drop out before it.
+    then meets both sides; games delivered once drop out before it. The list of
+    deliveries of the other games is small and is broadcast, so only their
+    events are checked and shuffled.
     """
     in_time = Window.partitionBy("game_id").orderBy("loaded_at")
     deliveries = (
@@ -35,8 +37,8 @@ def delivery_changes(pbp_events: DataFrame) -> DataFrame:
     newer = F.struct(F.col("loaded_at").alias("at"), F.col("before").alias("previous"), F.lit(True).alias("is_new"))
     older = F.struct(F.col("after").alias("at"), F.col("loaded_at").alias("previous"), F.lit(False).alias("is_new"))
     sides = F.filter(F.array(newer, older), lambda s: s["at"].isNotNull() & s["previous"].isNotNull())
-    rows = pbp_events.withColumn("content", _content()).join(deliveries, ["game_id", "loaded_at"])
-    rows = rows.select("game_id", "event_id", "shooter_id", "content", F.inline(sides))
+    rows = pbp_events.join(F.broadcast(deliveries), ["game_id", "loaded_at"])
+    rows = rows.select("game_id", "event_id", "shooter_id", _content().alias("content"), F.inline(sides))
     new, old = F.col("is_new"), ~F.col("is_new")
     compared = rows.groupBy("game_id", F.col("at").alias("loaded_at"), "event_id", F.col("previous").alias("previous_loaded_at")).agg(
         F.max(F.when(new, F.col("content"))).alias("new"),

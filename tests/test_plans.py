@@ -99,6 +99,12 @@ def test_the_newest_delivery_is_kept_without_a_shuffle_of_the_rows(spark, data_d
         assert not any("game_time_s" in columns for columns in shuffled_columns(store))
 
 
+def test_only_events_of_games_delivered_again_are_compared(spark, data_dir, static_plans):
+    static_plans("-1")
+    moved = shuffled_columns(jobs.delivery_changes_table(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("event_id" in columns for columns in moved) == 1  # to compare them, not to find them
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
