@@ -17,7 +17,7 @@ def lineup_coverage(scored: DataFrame, lineup_rows: DataFrame) -> DataFrame:
     """Per league and game: scored shot rows, those with a line-up row at
     their exact game second, their xG, and both shares."""
     seconds = lineup_rows.select("game_id", "game_time_s").distinct().withColumn("__covered", F.lit(1))
-    flagged = scored.join(seconds, ["game_id", "game_time_s"], "left")
+    flagged = scored.join(seconds.hint("merge"), ["game_id", "game_time_s"], "left")
     covered = F.col("__covered").isNotNull()
     t = flagged.groupBy("league", "game_id").agg(
         F.count(F.lit(1)).alias("n_shots"),
