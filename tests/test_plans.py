@@ -107,6 +107,13 @@ def test_only_events_of_games_delivered_again_are_compared(spark, data_dir, stat
     assert sum("event_id" in columns for columns in moved) == 1  # to compare them, not to find them
 
 
+def test_repeated_seconds_are_counted_where_their_rows_are_dealt(spark, data_dir, static_plans):
+    static_plans("-1")
+    moved = shuffled_columns(jobs.lineup_duplicates_table(spark, os.path.join(data_dir, "sf0.001")))
+    # whole line-ups are dealt out before they are counted, and not again after
+    assert ["home_on_ice_1" in columns for columns in moved if "game_time_s" in columns] == [True]
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
