@@ -39,15 +39,19 @@ def line_combinations(store: DataFrame, lineups: DataFrame, shots: DataFrame, bi
     game seconds with a line-up, and the adjusted xG for and against it.
 
     Positions are looked up once per distinct set of skaters, not per second.
+    Seconds are dealt out before repeated ones are dropped, so that no task
+    keeps a table of all the seconds it has joined.
     Games without play-by-play rows have no clubs and are left out.
     """
-    games = store.groupBy("game_id").agg(F.max("home_team").alias("home"), F.max("away_team").alias("away"))
+    # one short row per game, so that the seconds aren't shuffled for their clubs
+    games = F.broadcast(store.groupBy("game_id").agg(F.max("home_team").alias("home"), F.max("away_team").alias("away")))
     club = F.when(F.col("is_home") == 1, F.col("home")).otherwise(F.col("away")).alias("team")
     on_ice = lineups.where(is_five_on_five()).select("league", "game_id", "game_time_s", _sides())
     found = units(on_ice.select("skaters"), bio)
     seconds = (
         on_ice.join(found, "skaters").join(games, "game_id")
-        .select("league", club, *UNIT, "game_id", "game_time_s").distinct()
+        .select("league", club, *UNIT, "game_id", "game_time_s")
+        .repartition("game_id", "game_time_s").distinct()
         .groupBy("league", "team", *UNIT).agg(F.count(F.lit(1)).alias("moments"))
     )
     shot = F.struct(F.col("event_team_home").alias("shooting"), "xg_adj").alias("shot")

@@ -5,6 +5,7 @@ selection reach the Parquet scans."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -115,6 +116,12 @@ def test_repeated_seconds_are_counted_where_their_rows_are_dealt(spark, data_dir
     assert ["home_on_ice_1" in columns for columns in moved if "game_time_s" in columns] == [True]
 
 
+def test_seconds_of_a_unit_are_dealt_out_before_repeats_are_dropped(spark, data_dir, static_plans):
+    static_plans("-1")
+    text = plan_text(jobs.line_combinations_table(spark, os.path.join(data_dir, "sf0.001")))
+    assert re.search(r"hashpartitioning\(game_id#\d+L, game_time_s#\d+, \d+\), REPARTITION_BY_COL", text)
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
