@@ -10,6 +10,7 @@ import re
 import pytest
 
 from puckline import jobs
+from puckline.sources.stores import with_game_dates
 
 JOBS = {
     "attach_scores": jobs.attach_scores_table,
@@ -122,6 +123,13 @@ def test_seconds_of_a_unit_are_dealt_out_before_repeats_are_dropped(spark, data_
     assert re.search(r"hashpartitioning\(game_id#\d+L, game_time_s#\d+, \d+\), REPARTITION_BY_COL", text)
 
 
+def test_line_ups_get_their_dates_without_a_shuffle(spark, data_dir, static_plans):
+    static_plans("-1")
+    inputs = jobs.Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    dated = with_game_dates(inputs.table("lineups"), inputs.table("pbp_events"))
+    assert not any("home_on_ice_1" in columns for columns in shuffled_columns(dated))
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
