@@ -69,7 +69,7 @@ def team_xg_history(
     scored = attach_scores(events, scores, "loaded_at").withColumnRenamed("loaded_at", "pbp_at")
     # a line-up adds nothing to a side's total, but two of them at one second count a shot twice
     seconds = on_ice.select("game_id", "game_time_s", F.col("loaded_at").alias("lineup_at"))
-    shots = scored.join(states, ["game_id", "pbp_at"]).join(seconds, ["game_id", "game_time_s", "lineup_at"], "left")
+    shots = scored.join(states, ["game_id", "pbp_at"]).join(seconds.hint("merge"), ["game_id", "game_time_s", "lineup_at"], "left")
     shots = shooter_multiplier(shots, multipliers).withColumn("xg_adj", F.col("xg") * F.col("multiplier"))
     games = materialize(teams.games_xg(shots, "first_run", "last_run"), work)
 

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from puckline import jobs
+from puckline.plans import history
 from puckline.sources.stores import with_game_dates
 
 JOBS = {
@@ -130,6 +131,15 @@ def test_line_ups_get_their_dates_without_a_shuffle(spark, data_dir, static_plan
     assert not any("home_on_ice_1" in columns for columns in shuffled_columns(dated))
 
 
+def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_plans, monkeypatch):
+    static_plans("1g")
+    written = []
+    monkeypatch.setattr(history, "materialize", lambda df, path: written.append(df) or df)
+    jobs.team_xg_history_table(spark, os.path.join(data_dir, "sf0.001"))
+    sent = moved_columns(written[0], "BroadcastExchange")
+    assert sent and not any({"event_id", "game_time_s"} & columns for columns in sent)
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
