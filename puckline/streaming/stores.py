@@ -114,11 +114,15 @@ def refresh_game_xg(
     spark: SparkSession, root: str, games: DataFrame, scores: DataFrame, multipliers: DataFrame
 ) -> None:
     """Recompute the per-game figures of ``games`` from the current stores,
-    reading only the store partitions that hold those games."""
+    reading only the store partitions that hold those games. The figures, one
+    row per game, are kept while they are stored, so they are computed once."""
     pbp = read_games(spark, f"{root}/pbp", PBP_STREAM_STORE, games).select(*PBP_COLUMNS)
     lineups = read_games(spark, f"{root}/lineups", LINEUP_STREAM_STORE, games).select(*LINEUP_COLUMNS)
-    figures = game_xg(shot_facts(attach_scores(pbp, scores), lineups, multipliers))
-    replace_games(spark, f"{root}/game_xg", GAME_XG_STORE, figures, games)
+    figures = game_xg(shot_facts(attach_scores(pbp, scores), lineups, multipliers)).persist()
+    try:
+        replace_games(spark, f"{root}/game_xg", GAME_XG_STORE, figures, games)
+    finally:
+        figures.unpersist()
 
 
 def streaming_game_xg(

@@ -12,6 +12,7 @@ import pytest
 from puckline import jobs
 from puckline.plans import history
 from puckline.sources.stores import with_game_dates
+from puckline.streaming import stores as streamed
 
 JOBS = {
     "attach_scores": jobs.attach_scores_table,
@@ -140,6 +141,16 @@ def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_pl
     assert sent and not any({"event_id", "game_time_s"} & columns for columns in sent)
 
 
+def test_streamed_figures_are_computed_once(spark, scratch_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(streamed, "replace_games", lambda *args: kept.append(args[3].storageLevel.useMemory))
+    games = spark.createDataFrame([("A", 1)], "league string, game_id bigint")
+    scores = spark.createDataFrame([(1, 1, 0.5)], "game_id bigint, event_id bigint, xg double")
+    multipliers = spark.createDataFrame([(1, 1.0)], "shooter_id bigint, xg_adjustment_500 double")
+    streamed.refresh_game_xg(spark, scratch_dir, games, scores, multipliers)
+    assert kept == [True]
+
+
 def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     # as for tables of which none is small
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
