@@ -33,19 +33,17 @@ def number_within_group(
     * copies are counted by an aggregate, which collapses them map-side;
     * the distinct rows are cut into blocks of ``block`` values of the first
       order column; a window numbers rows inside each (group, block);
-    * block sizes are summed per group into block offsets: a table of one row
-      per block, broadcast back when its estimated size allows;
+    * block sizes, counted from these two columns alone, are summed per group
+      into block offsets: a table of one row per block, broadcast back when its
+      estimated size allows;
     * each distinct row finally expands into its copies with consecutive
       numbers.
     """
     cols = df.columns
     lead = order[0]
     tail = [c for c in cols if c not in (group, *order)]
-    distinct = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-        .withColumn("__block", F.floor(F.col(lead) / F.lit(block)))
-    )
+    in_block = F.floor(F.col(lead) / F.lit(block)).alias("__block")
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).select("*", in_block)
     before_row = (
         Window.partitionBy(group, "__block")
         .orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *tail)])
@@ -54,8 +52,8 @@ def number_within_group(
     local = distinct.withColumn("__local", F.coalesce(F.sum("__copies").over(before_row), F.lit(0)))
     before_block = Window.partitionBy(group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        distinct.groupBy(group, "__block")
-        .agg(F.sum("__copies").alias("__rows"))
+        df.groupBy(group, in_block)
+        .agg(F.count(F.lit(1)).alias("__rows"))
         .select(group, "__block", F.coalesce(F.sum("__rows").over(before_block), F.lit(0)).alias("__offset"))
     )
     first = F.col("__offset") + F.col("__local") + F.lit(1)

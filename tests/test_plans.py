@@ -166,3 +166,11 @@ def test_event_and_lineup_rows_are_shuffled_once(spark, data_dir):
     assert sum("away_team" in columns and "xg" not in columns for columns in moved) == 1
     assert sum("home_on_ice_1" in columns and "xg" not in columns for columns in moved) == 1
     assert features and not any("description" in columns for columns in features)
+
+
+def test_numbering_moves_whole_rows_twice_at_most(spark, data_dir, static_plans):
+    """Once to count copies and once to number them; the sizes of the blocks
+    come from two columns."""
+    static_plans("-1")
+    moved = shuffled_columns(jobs.feature_transform_table(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("shot_type" in columns for columns in moved) == 2
