@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from puckline import jobs
 from puckline.operators import AWAY_SLOTS, HOME_SLOTS, LINEUP_COUNTS
+from puckline.plans import isolated
 from puckline.plans.isolated import isolated_impact
 
 COLUMNS = ["league", "event_team_home", "xg_adj", *LINEUP_COUNTS, *HOME_SLOTS, *AWAY_SLOTS]
@@ -66,6 +67,24 @@ def test_values_equal_the_dense_solution(spark, scratch_dir):
     assert isolated_impact(table.limit(0), f"{scratch_dir}/c").count() == 0
 
 
+def test_leagues_without_common_skaters_take_one_step(spark, scratch_dir):
+    pick = random.Random(7)
+    rows = [
+        (f"L{i % 4}", i % 2, pick.random(), 5, 1, 5, 1, *(100 * (i % 4) + s for s in pick.sample(range(1, 60), 12)))
+        for i in range(600)
+    ]
+    table = spark.createDataFrame(rows, DDL)
+    check(isolated_impact(table, scratch_dir).collect(), dense(table.collect()))
+    # the second step only finds that nothing is left
+    assert len([name for name in os.listdir(scratch_dir) if name.startswith("step-")]) <= 2
+
+
+def test_a_league_larger_than_a_block(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(isolated, "BLOCK", 8)
+    table = spark.createDataFrame(made_up_shots(), DDL)
+    check(isolated_impact(table, scratch_dir).collect(), dense(table.collect()))
+
+
 @pytest.mark.parametrize("folder", ("sf0.01", "odd"))
 def test_stored_shots(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
