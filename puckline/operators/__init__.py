@@ -1,5 +1,6 @@
 """Reusable table operators built from DataFrame calls."""
 
+from puckline.operators.blocks import join_within_games, once_within_games
 from puckline.operators.deliveries import latest_delivery
 from puckline.operators.numbering import number_within_group
 from puckline.operators.ranking import rank_in_group
@@ -18,8 +19,10 @@ __all__ = [
     "LINEUP_COUNTS",
     "SLOT_COLUMNS",
     "exact_sum",
+    "join_within_games",
     "latest_delivery",
     "number_within_group",
+    "once_within_games",
     "rank_in_group",
     "shooting_side_slots",
     "strict_sum",

@@ -174,3 +174,11 @@ def test_numbering_moves_whole_rows_twice_at_most(spark, data_dir, static_plans)
     static_plans("-1")
     moved = shuffled_columns(jobs.feature_transform_table(spark, os.path.join(data_dir, "sf0.001")))
     assert sum("shot_type" in columns for columns in moved) == 2
+
+
+@pytest.mark.parametrize("name", ["game_xg", "individual_xg"])
+def test_neighbouring_events_of_a_game_travel_together(spark, data_dir, static_plans, name):
+    static_plans("-1")
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan_text(MERGED[name](spark, os.path.join(data_dir, "sf0.001"))))
+    assert sum("__run" in keys for keys in dealt) == 4  # events and scores, then shots and line-ups
+    assert not any("event_id" in keys or "game_time_s" in keys for keys in dealt)
