@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from puckline.operators import once_within_games
 from puckline.plans.shots import KEYED_BY, keyed_events
 
 KEY_COLUMNS = ["key_game", "key_seq"]
@@ -131,7 +133,7 @@ FROM (
 def shot_attempts(store: DataFrame) -> DataFrame:
     """Each stored shot attempt once, with its date and whether it was a goal."""
     goal = (F.col("event_type") == "GOAL").cast("double").alias("is_goal")
-    return store.where(F.col("event_type").isin(*ATTEMPT_TYPES)).select(*SHOT_INPUTS, "date", goal).dropDuplicates(["game_id", "event_id"])
+    return once_within_games(store.where(F.col("event_type").isin(*ATTEMPT_TYPES)).select(*SHOT_INPUTS, "date", goal), "event_id")
 
 
 def fit_shot_model(attempts: DataFrame) -> PipelineModel:
@@ -158,9 +160,12 @@ def score_shots(attempts: DataFrame, model: PipelineModel) -> DataFrame:
 def stored_shot_model(store: DataFrame, path: str, before: dt.date | None = None) -> PipelineModel:
     """Fit the goal model on the stored shots of games dated before ``before``
     (default: all), save it with its feature step under ``path`` and load it
-    from there, as later runs do."""
+    from there, as later runs do. The shots are kept on the workers' disks
+    meanwhile, as every step of the fit reads them."""
     learned = store if before is None else store.where(F.col("date") < F.lit(before))
-    fit_shot_model(shot_attempts(learned)).save(path)
+    attempts = shot_attempts(learned).persist(StorageLevel.DISK_ONLY)
+    fit_shot_model(attempts).save(path)
+    attempts.unpersist()
     return PipelineModel.load(path)
 
 

@@ -10,8 +10,8 @@ import re
 import pytest
 
 from puckline import jobs
-from puckline.plans import history
-from puckline.sources.stores import with_game_dates
+from puckline.plans import history, scoring
+from puckline.sources.stores import PBP_DDL, with_game_dates
 from puckline.streaming import stores as streamed
 
 JOBS = {
@@ -182,3 +182,15 @@ def test_neighbouring_events_of_a_game_travel_together(spark, data_dir, static_p
     dealt = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan_text(MERGED[name](spark, os.path.join(data_dir, "sf0.001"))))
     assert sum("__run" in keys for keys in dealt) == 4  # events and scores, then shots and line-ups
     assert not any("event_id" in keys or "game_time_s" in keys for keys in dealt)
+
+
+def test_shots_are_gathered_once_for_all_steps_of_the_fit(spark, scratch_dir, monkeypatch):
+    kept = []
+
+    class Fitted:
+        save = staticmethod(lambda path: None)
+
+    monkeypatch.setattr(scoring, "fit_shot_model", lambda attempts: kept.append(attempts.storageLevel.useDisk) or Fitted)
+    monkeypatch.setattr(scoring.PipelineModel, "load", lambda path: path)
+    scoring.stored_shot_model(spark.createDataFrame([], PBP_DDL), scratch_dir)
+    assert kept == [True]
