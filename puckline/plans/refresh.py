@@ -168,9 +168,10 @@ def last_refresh_day(
 def replayed(rows: DataFrame, last_runs: DataFrame) -> DataFrame:
     """The rows a game holds after the replay: every run that lists a game
     replaces all its rows, so only its last listing run decides them, with
-    the newest delivery landed by the end of that day (none leaves it absent)."""
+    the newest delivery landed by the end of that day (none leaves it absent).
+    The last runs, one short row per game, are broadcast: rows are not shuffled."""
     day_end = F.date_add("last_run", 1).cast("timestamp_ntz")
-    landed = rows.join(last_runs, ["league", "game_id"], "inner").where(F.col("loaded_at") < day_end)
+    landed = rows.join(F.broadcast(last_runs), ["league", "game_id"], "inner").where(F.col("loaded_at") < day_end)
     return latest_delivery(landed.drop("last_run"))
 
 

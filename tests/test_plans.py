@@ -4,13 +4,14 @@ selection reach the Parquet scans."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
 from puckline import jobs
-from puckline.plans import history, scoring
+from puckline.plans import history, refresh, scoring
 from puckline.sources.stores import PBP_DDL, with_game_dates
 from puckline.streaming import stores as streamed
 
@@ -132,6 +133,14 @@ def test_line_ups_get_their_dates_without_a_shuffle(spark, data_dir, static_plan
     assert not any("home_on_ice_1" in columns for columns in shuffled_columns(dated))
 
 
+def test_a_replay_picks_its_games_without_a_shuffle_of_the_rows(spark, data_dir, static_plans):
+    static_plans("-1")
+    inputs = jobs.Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    last_runs = refresh.last_refresh_day(inputs.table("game_schedule"), dt.date(2025, 10, 8), dt.date(2026, 1, 15))
+    for name in ("pbp_events", "lineups"):
+        assert not any("game_time_s" in columns for columns in shuffled_columns(refresh.replayed(inputs.table(name), last_runs)))
+
+
 def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_plans, monkeypatch):
     static_plans("1g")
     written = []
