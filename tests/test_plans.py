@@ -12,6 +12,7 @@ import pytest
 
 from puckline import jobs
 from puckline.plans import history, refresh, scoring
+from puckline.sources import stores
 from puckline.sources.stores import PBP_DDL, with_game_dates
 from puckline.streaming import stores as streamed
 
@@ -141,6 +142,17 @@ def test_a_replay_picks_its_games_without_a_shuffle_of_the_rows(spark, data_dir,
         assert not any("game_time_s" in columns for columns in shuffled_columns(refresh.replayed(inputs.table(name), last_runs)))
 
 
+def test_a_refresh_keeps_stored_games_without_a_shuffle(spark, data_dir, scratch_dir, static_plans, monkeypatch):
+    inputs = jobs.Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    path, listed = f"{scratch_dir}/pbp", inputs.table("game_schedule").limit(40)
+    stores.write_store(inputs.season_store, path, stores.PBP_STORE)
+    static_plans("-1")
+    written = []
+    monkeypatch.setattr(stores, "write_partitions", lambda rows, *_: written.append(rows) or stores.current_entries(spark, path))
+    stores.replaced_games(spark, path, stores.PBP_STORE, inputs.season_store, listed)
+    assert written and not any("game_time_s" in columns for columns in shuffled_columns(written[0]))
+
+
 def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_plans, monkeypatch):
     static_plans("1g")
     written = []
