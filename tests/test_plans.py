@@ -11,9 +11,10 @@ import re
 import pytest
 
 from puckline import jobs
-from puckline.plans import history, refresh, scoring
+from puckline.plans import history, recent, refresh, scoring
 from puckline.sources import stores
 from puckline.sources.stores import PBP_DDL, with_game_dates
+from puckline.sources.tables import game_batch
 from puckline.streaming import stores as streamed
 
 JOBS = {
@@ -153,6 +154,14 @@ def test_a_refresh_keeps_stored_games_without_a_shuffle(spark, data_dir, scratch
     assert written and not any("game_time_s" in columns for columns in shuffled_columns(written[0]))
 
 
+def test_rows_of_listed_games_are_picked_without_a_shuffle(spark, data_dir, static_plans):
+    static_plans("-1")
+    inputs = jobs.Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    events, line_ups, listed = (inputs.table(name) for name in ("pbp_events", "lineups", "game_schedule"))
+    for rows in (*game_batch(events, line_ups, listed), recent.shots_in_recent_games(events, listed)):
+        assert not any("game_time_s" in columns for columns in shuffled_columns(rows))
+
+
 def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_plans, monkeypatch):
     static_plans("1g")
     written = []
