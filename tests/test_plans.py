@@ -162,6 +162,12 @@ def test_rows_of_listed_games_are_picked_without_a_shuffle(spark, data_dir, stat
         assert not any("game_time_s" in columns for columns in shuffled_columns(rows))
 
 
+def test_shots_get_their_multiplier_without_a_shuffle_by_shooter(spark, data_dir, static_plans):
+    static_plans("-1")
+    text = plan_text(jobs.game_xg_table(spark, os.path.join(data_dir, "sf0.001")))
+    assert "hashpartitioning(shooter_id" not in text
+
+
 def test_history_merges_shots_with_scores_and_seconds(spark, data_dir, static_plans, monkeypatch):
     static_plans("1g")
     written = []
